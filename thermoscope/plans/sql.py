@@ -1,0 +1 @@
+REFERENCE_SQL: dict[str, str] = {}
