@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from thermoscope.functions.text import col_of, trim_control
 
 # An optional sign and decimal digits.
-LONG_PATTERN = r"^[+-]?[0-9]+$"
+LONG_PATTERN = r"^[+-]?[0-9]+\z"
 # Sign, digits with at most one point, optional exponent; or NaN; or signed Infinity.
-DOUBLE_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+DOUBLE_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 
 
 def parse_long(c: str | Column) -> Column:
@@ -51,8 +51,8 @@ def temperature_order(c: str | Column) -> Column:
 
 
 def _significant_digits(text: Column) -> Column:
-    mantissa = F.regexp_replace(F.regexp_replace(text, "E.*$", ""), "[-.]", "")
-    return F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
+    mantissa = F.regexp_replace(F.regexp_replace(text, "E.*\\z", ""), "[-.]", "")
+    return F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+\\z", ""))
 
 
 def _layout_digits(digits: Column, exp: Column, t: Column) -> Column:
@@ -96,9 +96,9 @@ def jvm_double_text(c: str | Column) -> Column:
             _layout_digits(
                 F.concat(
                     F.regexp_extract(sci, r"^-?([0-9])", 1),
-                    F.regexp_replace(F.regexp_extract(sci, r"^-?[0-9]\.?([0-9]*)e", 1), "0+$", ""),
+                    F.regexp_replace(F.regexp_extract(sci, r"^-?[0-9]\.?([0-9]*)e", 1), "0+\\z", ""),
                 ),
-                F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int"),
+                F.regexp_extract(sci, r"e([+-][0-9]+)\z", 1).cast("int"),
                 t,
             ),
         )))

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020 count as blank and are trimmed, as the JVM's String.trim does.
+# Patterns end with \z, not $: in Java regexes $ also matches before a final line terminator.
 CONTROL_CLASS = r"[\x00-\x20]"
 
 
@@ -19,7 +20,7 @@ def col_of(c: str | Column) -> Column:
 
 def trim_control(c: str | Column) -> Column:
     """Strip U+0000..U+0020 from both ends (Spark's ``trim`` only strips spaces)."""
-    return F.regexp_replace(col_of(c), rf"^{CONTROL_CLASS}+|{CONTROL_CLASS}+$", "")
+    return F.regexp_replace(col_of(c), rf"^{CONTROL_CLASS}+|{CONTROL_CLASS}+\z", "")
 
 
 def has_content(c: str | Column) -> Column:
@@ -35,7 +36,7 @@ def split_keep_inner(c: str | Column, sep: str) -> Column:
     """
     value = col_of(c)
     escaped = "\\" + sep if sep in r".$^{[(|)*+?\]" else sep
-    stripped = F.regexp_replace(value, f"{escaped}+$", "")
+    stripped = F.regexp_replace(value, f"{escaped}+\\z", "")
     return (
         F.when(value == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoscope.session import splits as default_splits
+from thermoscope.session import checkpoint_root, splits as default_splits
 
 BUCKET = "_b"
 POSITION = "_pos"
@@ -206,6 +206,11 @@ def running(
     ranged = df.repartitionByRange(n, *key_cols, *order_cols).withColumn(BUCKET, F.spark_partition_id())
     bucket_window = Window.partitionBy(*key_cols, F.col(BUCKET)).orderBy(*order_cols)
     positioned = ranged.withColumn(POSITION, F.row_number().over(bucket_window))
+    # Range bounds come from sampling, and row order after a shuffle is not fixed, so a
+    # recomputation could bucket rows differently.  Both branches below (and any task
+    # retry) must see one assignment: cut the lineage with a reliable checkpoint.
+    checkpoint_root(spark)
+    positioned = positioned.checkpoint(eager=True)
 
     frame = bucket_window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = positioned.select(

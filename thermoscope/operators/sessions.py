@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoscope.session import splits as default_splits
+from thermoscope.session import checkpoint_root, splits as default_splits
 
 
 def sessions(
@@ -38,6 +38,9 @@ def sessions(
         F.count(F.lit(1)).alias("_n"),
         F.max("temperature").alias("_t"),
     )
+    # Bucket ids depend on sampled range bounds; fix them once for both branches and retries.
+    checkpoint_root(readings.sparkSession)
+    parts = parts.checkpoint(eager=True)
     buckets = parts.groupBy(key, "_b").agg(
         F.min("_lo").alias("_first"), F.max("_hi").alias("_last"), F.max("_j").alias("_m")
     )
@@ -56,7 +59,7 @@ def sessions(
     glued = parts.join(offsets, [key, "_b"]).withColumn("_s", F.col("_off") + F.col("_j"))
     out = glued.groupBy(key, "_s").agg(
         F.min("_lo").alias("session_start"),
-        (F.max("_hi") + F.lit(gap)).alias("session_end"),
+        F.try_add(F.max("_hi"), F.lit(gap)).alias("session_end"),
         F.sum("_n").alias("readings"),
         F.max("_t").alias("temperature"),
     )

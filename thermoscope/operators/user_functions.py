@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermoscope.session import splits as default_splits
+from thermoscope.session import checkpoint_root, splits as default_splits
 
 
 def user_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
@@ -135,6 +135,9 @@ def user_reduce(
             yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(results, columns=acc_fields)], axis=1)
 
     local = staged.mapInPandas(fold_local, local_schema)
+    # Bucket ids depend on sampled range bounds; fix them once for both branches and retries.
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
     order_struct = F.struct(*[F.col(c) for c in order])
     tails = local.groupBy(key, "_b").agg(F.max_by(F.struct(*acc_fields), order_struct).alias("_t")).select(
         key, "_b", *[F.col("_t")[a].alias(a) for a in acc_fields]

@@ -43,3 +43,20 @@ def events_sliding_peak(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
     events = spark.read.parquet(f"{tables}/events.parquet")
     return sliding_peaks(events_as_readings(events), 15 * HOUR_MS, 5 * HOUR_MS)
+
+
+# DuckDB SQL over the ``events`` view: the same sliding peaks, restated with a window fan-out.
+EVENTS_SLIDING_PEAK_SQL = """
+WITH r AS (
+  SELECT event_id AS seq, 'sensor_' || CAST(user_id AS VARCHAR) AS id, epoch_us(ts) // 1000 AS "timestamp",
+         event_type AS name, value AS temperature, 'loc_' || json_extract_string(props, '$.k') AS location
+  FROM events
+),
+fanned AS (
+  SELECT r.*, "timestamp" - ((("timestamp" % 18000000) + 18000000) % 18000000) - i * 18000000 AS window_start
+  FROM r, range(0, 3) t(i)
+)
+SELECT id, window_start, window_start + 54000000 AS window_end, max("timestamp") AS "timestamp",
+       first(name ORDER BY seq) AS name, max(temperature) AS temperature, first(location ORDER BY seq) AS location
+FROM fanned WHERE window_start + 54000000 > "timestamp" GROUP BY id, window_start
+"""
