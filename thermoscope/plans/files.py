@@ -143,3 +143,17 @@ def word_count_batch(spark: SparkSession, tables: str) -> DataFrame:
 def word_count_running(spark: SparkSession, tables: str) -> DataFrame:
     """After each non-empty token in document order, that word's count so far."""
     return text.word_count_running(text.tokenize(_text(spark, tables)))
+
+
+def file_replay_upsert(spark: SparkSession, tables: str, n: int | None = None, seed: int = 11) -> DataFrame:
+    """Replay random full-file lines (with replacement, in draw order) into the current-temperature table.
+
+    The draws stand in for a paced replay source; accepted lines update only the
+    temperature of known sensors and insert unseen ones.  ``n`` defaults to the
+    number of full-file lines.
+    """
+    lines = src.under_prefix(_lines(spark, tables), src.FULL_PREFIX)
+    draws = sampling.sample_with_replacement(lines, n or lines.count(), seed, order=FILE_ORDER)
+    readings = src.parse_strict(draws.withColumn("line_no", F.col("draw"))).withColumnRenamed("line_no", "draw")
+    current = spark.read.parquet(f"{tables}/current_temps.parquet")
+    return stats.upsert_result(current, stats.upsert_plan(current, readings, ["draw"]))
