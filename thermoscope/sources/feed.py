@@ -2,12 +2,14 @@
 
 A topic message is identified by (topic, partition, offset); redelivered
 copies are identical.  Reading lines are ``id,timestamp,name,temperature,location``.
-Parsing is a pure column expression, so a filter on the parsed fields is a
-narrow operation and de-duplication shuffles only accepted, projected rows.
+Parsing is a chain of column projections (no Python), and de-duplication
+shuffles only accepted, projected rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,44 +36,86 @@ def _fields(value: Column) -> Column:
     return split_keep_inner(value, ",")
 
 
-def parsed_columns(value: Column, exact: bool, trim: bool = True) -> dict[str, Column]:
-    """Column expressions for the five reading fields plus an ``_ok`` acceptance flag.
+def stage_fields(
+    df: DataFrame,
+    keep: list[str],
+    layout: dict[str, int | None],
+    trim: bool | dict[str, bool] = True,
+    number: dict[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
+    """Typed fields of ``value`` plus ``_n`` (field count), computed in stages.
 
-    ``exact`` requires exactly five fields (after dropping trailing empty ones);
-    otherwise at least five, ignoring the rest.
+    The split, each trimmed field and each number are separate projections, so
+    every expensive expression runs once per row (Catalyst does not merge a
+    projection whose costly output is used twice).  ``layout`` maps output
+    field to its 0-based position (None gives null); ``number`` maps
+    ``timestamp``/``temperature`` to their parsers.
     """
-    parts = _fields(value)
-    n = F.size(parts)
-
-    def field(i: int) -> Column:
-        raw = F.get(parts, i)
-        return trim_control(raw) if trim else raw
-
-    ts = parse_long(field(1))
-    temp = parse_double(field(3))
-    count_ok = (n == 5) if exact else (n >= 5)
-    ok = value.isNotNull() & count_ok & ts.isNotNull() & temp.isNotNull()
-    return {
-        "id": field(0),
-        "timestamp": ts,
-        "name": field(2),
-        "temperature": temp,
-        "location": field(4),
-        "_ok": F.coalesce(ok, F.lit(False)),
-    }
-
-
-def reject_reason(value: Column) -> Column:
-    """First failing rule of the strict parse, or null when the line is accepted."""
-    parts = _fields(value)
-    cols = parsed_columns(value, exact=True)
-    return (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(~has_content(value), F.lit("blank"))
-        .when(F.size(parts) != 5, F.lit("field_count"))
-        .when(cols["timestamp"].isNull(), F.lit("bad_timestamp"))
-        .when(cols["temperature"].isNull(), F.lit("bad_temperature"))
+    number = number or {"timestamp": parse_long, "temperature": parse_double}
+    trims = trim if isinstance(trim, dict) else {f: trim for f in layout}
+    split = df.select(*keep, _fields(F.col("value")).alias("_parts"))
+    fields = split.select(
+        *keep,
+        F.size("_parts").alias("_n"),
+        *[
+            (
+                (trim_control(F.get(F.col("_parts"), i)) if trims.get(name, True) else F.get(F.col("_parts"), i))
+                if i is not None
+                else F.lit(None).cast("string")
+            ).alias(f"_f_{name}")
+            for name, i in layout.items()
+        ],
+    )
+    typed = fields.select(
+        *keep,
+        "_n",
+        *[
+            (number[name](F.col(f"_f_{name}")) if name in number else F.col(f"_f_{name}")).alias(name)
+            for name in layout
+        ],
+    )
+    return typed
+
+
+def accept(typed: DataFrame, keep: list[str], fields: list[str], count_ok: Callable[[Column], Column]) -> DataFrame:
+    """Rows of :func:`stage_fields` with an accepted field count and both numbers.
+
+    Accepted rows leave through ``inline(filter(array(row), ok))`` rather than a
+    Filter, which Catalyst would push below the staged projections and so
+    repeat the parse.
+    """
+    ok = count_ok(F.col("_n")) & F.col("timestamp").isNotNull() & F.col("temperature").isNotNull()
+    row = F.struct(*[F.col(c) for c in keep], *[F.col(f) for f in fields], F.coalesce(ok, F.lit(False)).alias("_ok"))
+    return typed.select(F.inline(F.filter(F.array(row), lambda r: r["_ok"]))).drop("_ok")
+
+
+def staged_parse(
+    df: DataFrame,
+    keep: list[str],
+    count_ok: Callable[[Column], Column],
+    layout: dict[str, int | None],
+    trim: bool | dict[str, bool] = True,
+    number: dict[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
+    """Parse ``value`` into typed fields, keeping only accepted rows."""
+    typed = stage_fields(df, keep, layout, trim, number)
+    return accept(typed, keep, list(layout), count_ok)
+
+
+FEED_LAYOUT = {"id": 0, "timestamp": 1, "name": 2, "temperature": 3, "location": 4}
+
+
+def with_reject_reason(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, the raw ``value`` and the first failing strict-parse rule (null if accepted)."""
+    typed = stage_fields(messages, [*keep, "value"], FEED_LAYOUT)
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(~has_content("value"), F.lit("blank"))
+        .when(F.col("_n") != 5, F.lit("field_count"))
+        .when(F.col("timestamp").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("temperature").isNull(), F.lit("bad_temperature"))
     )
+    return typed.select(*keep, "value", reason.alias("reason"))
 
 
 def parse_readings(
@@ -93,11 +137,13 @@ def parse_readings(
         df = df.where(F.col("topic") == topic)
     if mode == "lenient":
         df = df.where(has_content("value"))
-    cols = parsed_columns(F.col("value"), exact=(mode == "strict"))
-    out = (
-        df.select("topic", "partition", "offset", "broker_ts", *[cols[c].alias(c) for c in [*READING_FIELDS, "_ok"]])
-        .where(F.col("_ok"))
-        .drop("_ok")
+    exact = mode == "strict"
+    df = df.where(F.col("value").isNotNull())
+    out = staged_parse(
+        df,
+        ["topic", "partition", "offset", "broker_ts"],
+        (lambda n: n == 5) if exact else (lambda n: n >= 5),
+        FEED_LAYOUT,
     )
     return dedup_messages(out) if dedup else out
 
@@ -105,10 +151,12 @@ def parse_readings(
 def rejected_messages(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """Quarantine rows for the strict parse: position, raw value and reason."""
     df = messages if topic is None else messages.where(F.col("topic") == topic)
-    return dedup_messages(
-        df.select("topic", "partition", "offset", "broker_ts", "value", reject_reason(F.col("value")).alias("reason"))
-        .where(F.col("reason").isNotNull())
+    keep = ["topic", "partition", "offset", "broker_ts"]
+    reasons = with_reject_reason(df, keep)
+    rejected = reasons.select(
+        F.inline(F.filter(F.array(F.struct(*keep, "value", "reason")), lambda r: r["reason"].isNotNull()))
     )
+    return dedup_messages(rejected)
 
 
 def arrival_order_cols() -> list[Column]:

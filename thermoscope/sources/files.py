@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.functions.numbers import parse_double, parse_double_padded, parse_long
-from thermoscope.functions.text import has_content, split_keep_inner, trim_control
+from thermoscope.functions.text import has_content
+from thermoscope.sources.feed import accept, stage_fields
 
 BASIC_PREFIX = "landing/basic/"
 FULL_PREFIX = "landing/full/"
@@ -71,6 +72,22 @@ def _layout(path: Column) -> Column:
     )
 
 
+BASIC_LAYOUT = {"id": 0, "timestamp": 1, "name": None, "temperature": 2, "location": None}
+FULL_LAYOUT = {"id": 0, "timestamp": 1, "name": 2, "temperature": 3, "location": 4}
+READING = ["id", "timestamp", "name", "temperature", "location"]
+
+
+def _parse_both(lines: DataFrame, keep: list[str], trimmed: bool, exact: bool) -> DataFrame:
+    """Parse basic and full lines by their layout; each layout is one staged pass."""
+    number = None if trimmed else {"timestamp": parse_long, "temperature": parse_double_padded}
+    parts = []
+    for prefix, layout, n in ((BASIC_PREFIX, BASIC_LAYOUT, 3), (FULL_PREFIX, FULL_LAYOUT, 5)):
+        subset = lines.where(F.col("path").startswith(prefix))
+        typed = stage_fields(subset, keep, layout, trim=trimmed, number=number)
+        parts.append(accept(typed, keep, READING, (lambda c, n=n: c == n) if exact else (lambda c, n=n: c >= n)))
+    return parts[0].unionByName(parts[1])
+
+
 def parse_untrimmed(lines: DataFrame) -> DataFrame:
     """Three- or five-field readings with strings kept byte for byte.
 
@@ -78,60 +95,19 @@ def parse_untrimmed(lines: DataFrame) -> DataFrame:
     padded one is rejected); the temperature may be padded.  Timestamps stay in
     the file's unit.  ``name``/``location`` are null for basic lines.
     """
-    parts = split_keep_inner(F.col("value"), ",")
-    n = F.size(parts)
-    layout = _layout(F.col("path"))
-    basic = layout == "basic"
-    ts = parse_long(F.get(parts, 1))
-    temp = F.when(basic, parse_double_padded(F.get(parts, 2))).otherwise(parse_double_padded(F.get(parts, 3)))
-    ok = F.when(basic, n >= 3).when(layout == "full", n >= 5).otherwise(F.lit(False)) & ts.isNotNull() & temp.isNotNull()
-    return lines.select(
-        "path",
-        "line_no",
-        F.get(parts, 0).alias("id"),
-        ts.alias("timestamp"),
-        F.when(~basic, F.get(parts, 2)).alias("name"),
-        temp.alias("temperature"),
-        F.when(~basic, F.get(parts, 4)).alias("location"),
-        F.coalesce(ok, F.lit(False)).alias("_ok"),
-    ).where("_ok").drop("_ok")
-
-
-def strict_columns(lines: DataFrame) -> DataFrame:
-    """Exact-field-count parse of both layouts with U+0000..U+0020 trimming.
-
-    Adds ``_ok`` and the typed fields; basic lines need exactly three fields, full
-    lines exactly five.  A byte-order mark is not blank and stays in ``id``.
-    """
-    parts = split_keep_inner(F.col("value"), ",")
-    n = F.size(parts)
-    layout = _layout(F.col("path"))
-    basic = layout == "basic"
-
-    def field(i: int) -> Column:
-        return trim_control(F.get(parts, i))
-
-    ts = parse_long(field(1))
-    temp = F.when(basic, parse_double(field(2))).otherwise(parse_double(field(3)))
-    ok = F.when(basic, n == 3).when(layout == "full", n == 5).otherwise(F.lit(False)) & ts.isNotNull() & temp.isNotNull()
-    return lines.select(
-        "*",
-        field(0).alias("id"),
-        ts.alias("timestamp"),
-        F.when(~basic, field(2)).alias("name"),
-        temp.alias("temperature"),
-        F.when(~basic, field(4)).alias("location"),
-        F.coalesce(ok, F.lit(False)).alias("_ok"),
-    )
+    return _parse_both(lines, ["path", "line_no"], trimmed=False, exact=False)
 
 
 def parse_strict(lines: DataFrame) -> DataFrame:
-    """Accepted lines of :func:`strict_columns` as (path, line_no, id, timestamp, name, temperature, location)."""
-    return strict_columns(lines).where("_ok").select(
-        "path", "line_no", "id", "timestamp", "name", "temperature", "location"
-    )
+    """Exact-field-count parse of both layouts with U+0000..U+0020 trimming.
+
+    Basic lines need exactly three fields, full lines exactly five; a byte-order
+    mark is not blank and stays in ``id``.
+    """
+    return _parse_both(lines, ["path", "line_no"], trimmed=True, exact=True)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantine rows of the strict parse: path, line number and raw text."""
-    return strict_columns(lines).where(~F.col("_ok")).select("path", "line_no", "value")
+    accepted = parse_strict(lines).select("path", "line_no")
+    return lines.join(accepted, ["path", "line_no"], "left_anti").select("path", "line_no", "value")
