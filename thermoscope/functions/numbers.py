@@ -83,8 +83,8 @@ def jvm_double_text(c: str | Column) -> Column:
     37 gives ``37.0``; magnitudes below 0.001 or from 10^7 use ``1.0E7`` form;
     ``NaN``, ``Infinity``, ``-Infinity`` and ``-0.0`` are kept as words/signs.
     Spark's cast already writes this layout; its digits are only longer than
-    needed when it prints 17 or more of them, so only those rows try shorter
-    precisions (evaluated lazily inside the CASE).
+    needed when it prints 16 or more of them or for subnormal magnitudes, so
+    only those rows try shorter precisions (evaluated lazily inside the CASE).
     """
     t = col_of(c)
     cast = t.cast("string")
@@ -104,5 +104,8 @@ def jvm_double_text(c: str | Column) -> Column:
         )))
     shortest = F.coalesce(*candidates, cast)
     return F.when(t.isNull(), F.lit(None).cast("string")).when(
-        ~F.isnan(t) & (F.abs(t) != F.lit(float("inf"))) & (_significant_digits(cast) >= 17), shortest
+        ~F.isnan(t)
+        & (F.abs(t) != F.lit(float("inf")))
+        & ((_significant_digits(cast) >= 16) | ((t != 0.0) & (F.abs(t) < F.lit(2.2250738585072014e-308)))),
+        shortest,
     ).otherwise(cast)
