@@ -3,6 +3,10 @@
 Use column expressions when the logic can be written with them; these entry
 points exist for logic that cannot.  All of them keep Spark's partitioning:
 no function ever receives a whole key or the whole table.
+
+They run through ``mapInArrow`` and convert batches themselves, because the
+pandas conversion of ``mapInPandas`` turns a NaN temperature into null.
+Row functions see Python values (NaN stays ``float('nan')``, null is ``None``).
 """
 
 from __future__ import annotations
@@ -11,24 +15,48 @@ from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermoscope.session import checkpoint_root, splits as default_splits
 
 
+def _struct(schema: StructType | str) -> StructType:
+    return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+
+
+def _frame_to_batch(frame: pd.DataFrame, arrow_schema: pa.Schema) -> pa.RecordBatch:
+    """pandas -> Arrow keeping NaN as NaN (not null) in floating columns."""
+    arrays = []
+    for field in arrow_schema:
+        values = frame[field.name]
+        if pa.types.is_floating(field.type):
+            arrays.append(pa.array(values.to_numpy(dtype="float64"), type=field.type, from_pandas=False))
+        else:
+            arrays.append(pa.array(values, type=field.type, from_pandas=True))
+    return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+
 def user_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
-    """One output row per input row: ``fn`` maps a pandas batch to a batch of equal length."""
+    """One output row per input row: ``fn`` maps a pandas batch to a batch of equal length.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Floating columns keep NaN both ways; a null float reaches ``fn`` as NaN.
+    """
+    out_schema = _struct(schema)
+    arrow_schema = to_arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = fn(batch)
-            if len(out) != len(batch):
+            frame = batch.to_pandas()
+            out = fn(frame)
+            if len(out) != len(frame):
                 raise ValueError("a one-to-one function must return one row per input row")
-            yield out
+            yield _frame_to_batch(out.reset_index(drop=True), arrow_schema)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, out_schema)
 
 
 class FlatMapper(Protocol):
@@ -45,36 +73,37 @@ def user_flat_map(df: DataFrame, factory: Callable[[], FlatMapper], schema: Stru
     ``factory`` builds a fresh mapper inside each task (connections, models);
     ``close`` runs even when the task fails.
     """
-    names = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fieldNames()
+    out_schema = _struct(schema)
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapper = factory()
         mapper.open()
         try:
             for batch in batches:
                 rows: list[dict[str, Any]] = []
-                for record in batch.to_dict("records"):
+                for record in batch.to_pylist():
                     rows.extend(mapper.flat_map(record))
-                yield pd.DataFrame(rows, columns=names)
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
         finally:
             mapper.close()
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def user_route(df: DataFrame, route: Callable[[pd.DataFrame], pd.Series], outputs: list[str], column: str = "output") -> DataFrame:
     """Label each row with the output name that ``route`` (a batch -> names function) picks."""
     schema = StructType(df.schema.fields + StructType.fromDDL(f"{column} string").fields)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = route(batch)
+            names = route(batch.to_pandas())
             unknown = set(names.unique()) - set(outputs)
             if unknown:
                 raise ValueError(f"unknown outputs {sorted(unknown)}")
-            yield batch.assign(**{column: names.values})
+            yield batch.append_column(column, pa.array(list(names), type=pa.string()))
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def user_process(df: DataFrame, route: Callable[[pd.DataFrame], pd.Series], outputs: list[str]) -> dict[str, DataFrame]:
@@ -120,21 +149,23 @@ def user_reduce(
         + [StructType.fromDDL(f"{a} {out_schema[f].dataType.simpleString()}").fields[0] for a, f in zip(acc_fields, fields)]
     )
 
-    def fold_local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    local_arrow = to_arrow_schema(local_schema)
+
+    def fold_local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_key: Any = object()
         acc: dict[str, Any] | None = None
         for batch in batches:
-            results: list[dict[str, Any]] = []
-            for record in batch.to_dict("records"):
+            out: list[dict[str, Any]] = []
+            for record in batch.to_pylist():
                 row = {f: record[f] for f in fields}
                 if record[key] != current_key:
                     current_key, acc = record[key], row
                 else:
                     acc = reducer(acc, row)
-                results.append({a: acc[f] for a, f in zip(acc_fields, fields)})
-            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(results, columns=acc_fields)], axis=1)
+                out.append({**record, **{a: acc[f] for a, f in zip(acc_fields, fields)}})
+            yield pa.RecordBatch.from_pylist(out, schema=local_arrow)
 
-    local = staged.mapInPandas(fold_local, local_schema)
+    local = staged.mapInArrow(fold_local, local_schema)
     # Bucket ids depend on sampled range bounds; fix them once for both branches and retries.
     checkpoint_root(df.sparkSession)
     local = local.checkpoint(eager=True)
@@ -148,33 +179,31 @@ def user_reduce(
         + [StructType.fromDDL("_has boolean").fields[0]]
     )
 
-    def fold_prefix(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("_b")
+    prefix_arrow = to_arrow_schema(prefix_schema)
+
+    def fold_prefix(group: pa.Table) -> pa.Table:
         acc: dict[str, Any] | None = None
         rows = []
-        for record in group.to_dict("records"):
+        for record in sorted(group.to_pylist(), key=lambda r: r["_b"]):
             rows.append({key: record[key], "_b": record["_b"], "_has": acc is not None,
                          **{f"_p_{f}": (acc[f] if acc is not None else None) for f in fields}})
             total = {f: record[a] for a, f in zip(acc_fields, fields)}
             acc = total if acc is None else reducer(acc, total)
-        return pd.DataFrame(rows, columns=prefix_schema.fieldNames())
+        return pa.Table.from_pylist(rows, schema=prefix_arrow)
 
-    prefix = tails.groupBy(key).applyInPandas(fold_prefix, prefix_schema)
+    prefix = tails.groupBy(key).applyInArrow(fold_prefix, prefix_schema)
     joined = local.join(prefix, [key, "_b"], "inner")
-    final_schema = StructType([joined.schema[c] for c in keep] + [out_schema[f] for f in fields])
+    final_schema = StructType([joined.schema[c] for c in keep if c not in fields] + [out_schema[f] for f in fields])
+    final_arrow = to_arrow_schema(final_schema)
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = []
-            for record in batch.to_dict("records"):
-                local_acc = {f: record[a] for a, f in zip(acc_fields, fields)}
+            out = []
+            for record in batch.to_pylist():
+                result = {f: record[a] for a, f in zip(acc_fields, fields)}
                 if record["_has"]:
-                    local_acc = reducer({f: record[f"_p_{f}"] for f in fields}, local_acc)
-                results.append(local_acc)
-            base = batch[keep].reset_index(drop=True)
-            yield pd.concat([base.drop(columns=[f for f in fields if f in keep]), pd.DataFrame(results, columns=fields)], axis=1)[
-                final_schema.fieldNames()
-            ]
+                    result = reducer({f: record[f"_p_{f}"] for f in fields}, result)
+                out.append({**{c: record[c] for c in keep if c not in fields}, **result})
+            yield pa.RecordBatch.from_pylist(out, schema=final_arrow)
 
-    final_schema = StructType([joined.schema[c] for c in keep if c not in fields] + [out_schema[f] for f in fields])
-    return joined.mapInPandas(finish, final_schema)
+    return joined.mapInArrow(finish, final_schema)

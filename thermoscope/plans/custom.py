@@ -70,10 +70,8 @@ def user_flat_map(spark: SparkSession, tables: str) -> DataFrame:
 def latest_max(acc: dict[str, Any], row: dict[str, Any]) -> dict[str, Any]:
     """Example reducer: largest timestamp and temperature (NaN sticks), first name and location."""
     t_acc, t_row = acc["temperature"], row["temperature"]
-    if t_acc is None or (isinstance(t_acc, float) and np.isnan(t_acc)):
-        temp = t_acc
-    elif isinstance(t_row, float) and np.isnan(t_row):
-        temp = t_row
+    if math.isnan(t_acc) or math.isnan(t_row):
+        temp = float("nan")
     else:
         temp = max(t_acc, t_row)
     return {
