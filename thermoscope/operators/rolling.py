@@ -65,6 +65,6 @@ def rolling_latest_max(readings: DataFrame, key: str, order: list[str], splits:
     )
 
 
-def running_count(df: DataFrame, keys: list[str], order: list[str | Column], name: str = "count", splits: int | None = None) -> DataFrame:
+def running_count(df: DataFrame, keys: list[str], order: list[str], name: str = "count", splits: int | None = None) -> DataFrame:
     """The 1-based number of each row among its key's rows in order."""
     return running(df, keys, order, {name: Count()}, splits=splits)

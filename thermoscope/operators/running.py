@@ -2,9 +2,10 @@
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` puts every row of a key into
 one task, so a key holding a third of the data becomes a third of the job on
-one core.  Instead the rows are range-partitioned on ``(key, order)`` into
-buckets: a hot key spans many buckets, small keys share one.  Each aggregate is
-an associative combine, so the result for a row is
+one core.  Instead each row gets a deterministic range bucket of ``(key,
+order)`` (see :mod:`thermoscope.operators.buckets`): a hot key spans many
+buckets, small keys share one.  Each aggregate is an associative combine, so
+the result for a row is
 
     combine(prefix of all earlier buckets of its key, running value inside its bucket)
 
@@ -26,7 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoscope.session import checkpoint_root, splits as default_splits
+from thermoscope.operators.buckets import with_buckets
+from thermoscope.session import splits as default_splits
 
 BUCKET = "_b"
 POSITION = "_pos"
@@ -187,7 +189,7 @@ class Best(Agg):
 def running(
     df: DataFrame,
     keys: list[str],
-    order: list[str | Column],
+    order: list[str],
     aggs: dict[str, Agg],
     inclusive: bool = True,
     splits: int | None = None,
@@ -195,22 +197,18 @@ def running(
     """Add one column per aggregate: its value over the key's rows up to each row.
 
     ``inclusive=False`` excludes the row itself (the value over strictly earlier
-    rows; null or 0 for a key's first row).  ``order`` must be unique within a key
-    for results to be deterministic.  ``keys=[]`` runs over the whole frame.
+    rows; null or 0 for a key's first row).  ``order`` names ascending columns
+    that must be unique within a key for results to be deterministic.
+    ``keys=[]`` runs over the whole frame.
     """
     spark = df.sparkSession
     n = default_splits(spark, splits)
-    order_cols = [_c(o) for o in order]
+    order_cols = [F.col(o) for o in order]
     key_cols = [F.col(k) for k in keys]
 
-    ranged = df.repartitionByRange(n, *key_cols, *order_cols).withColumn(BUCKET, F.spark_partition_id())
+    bucketed = with_buckets(df, [*keys, *order], n, BUCKET)
     bucket_window = Window.partitionBy(*key_cols, F.col(BUCKET)).orderBy(*order_cols)
-    positioned = ranged.withColumn(POSITION, F.row_number().over(bucket_window))
-    # Range bounds come from sampling, and row order after a shuffle is not fixed, so a
-    # recomputation could bucket rows differently.  Both branches below (and any task
-    # retry) must see one assignment: cut the lineage with a reliable checkpoint.
-    checkpoint_root(spark)
-    positioned = positioned.checkpoint(eager=True)
+    positioned = bucketed.withColumn(POSITION, F.row_number().over(bucket_window))
 
     frame = bucket_window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = positioned.select(

@@ -1,8 +1,8 @@
 """Event-time session windows per key, split so that no key is sessionized in one task.
 
 A session is a maximal run of a key's rows, sorted by time, in which each row
-is at most ``gap`` after the previous one.  Rows are range-partitioned on
-(key, time) into buckets; sessions are found inside each bucket with ``lag``
+is at most ``gap`` after the previous one.  Rows get deterministic range
+buckets of (key, time) (see :mod:`thermoscope.operators.buckets`); sessions are found inside each bucket with ``lag``
 and a running sum, reduced to partial summaries, and stitched across bucket
 boundaries with a small per-(key, bucket) table: the first session of a bucket
 continues the previous bucket's last one when the boundary gap is within
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoscope.session import checkpoint_root, splits as default_splits
+from thermoscope.operators.buckets import with_buckets
+from thermoscope.session import splits as default_splits
 
 
 def sessions(
@@ -27,7 +28,7 @@ def sessions(
     """One row per session: session_start, session_end (last + gap), readings, temperature (max, NaN wins)."""
     n = default_splits(readings.sparkSession, splits)
     t = F.col(time_col)
-    ranged = readings.repartitionByRange(n, F.col(key), t).withColumn("_b", F.spark_partition_id())
+    ranged = with_buckets(readings, [key, time_col], n, "_b")
     inside = Window.partitionBy(key, "_b").orderBy(t)
     prev = F.lag(t).over(inside)
     starts = ranged.withColumn("_new", F.when(prev.isNull() | (t - prev > F.lit(gap)), 1).otherwise(0))
@@ -38,9 +39,6 @@ def sessions(
         F.count(F.lit(1)).alias("_n"),
         F.max("temperature").alias("_t"),
     )
-    # Bucket ids depend on sampled range bounds; fix them once for both branches and retries.
-    checkpoint_root(readings.sparkSession)
-    parts = parts.checkpoint(eager=True)
     buckets = parts.groupBy(key, "_b").agg(
         F.min("_lo").alias("_first"), F.max("_hi").alias("_last"), F.max("_j").alias("_m")
     )

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from thermoscope.session import checkpoint_root, splits as default_splits
+from thermoscope.operators.buckets import with_buckets
+from thermoscope.session import splits as default_splits
 
 
 def _struct(schema: StructType | str) -> StructType:
@@ -129,8 +130,8 @@ def user_reduce(
     """Running fold of each key's rows in ``order`` with an associative ``reducer(acc, row) -> acc``.
 
     Emits, for every row, the key's result so far in the ``fields`` of ``schema``.
-    Rows are range-partitioned on (key, order); each bucket folds its rows in
-    order, the buckets' totals are folded per key (at most ``splits`` per key),
+    Rows get deterministic range buckets of (key, order); each bucket folds its
+    rows in order, the buckets' totals are folded per key (at most ``splits`` per key),
     and each row's result is ``reducer(prefix of earlier buckets, local result)``.
     Associativity is what lets a hot key be split; the reducers this library
     ships (max, min, first, last) all are.
@@ -139,9 +140,9 @@ def user_reduce(
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     keep = [c for c in df.columns]
     staged = (
-        df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
-        .withColumn("_b", F.spark_partition_id())
-        .sortWithinPartitions(key, *order)
+        with_buckets(df, [key, *order], n, "_b")
+        .repartition(n, key, "_b")
+        .sortWithinPartitions(key, "_b", *order)
     )
     acc_fields = [f"_a_{f}" for f in fields]
     local_schema = StructType(
@@ -158,17 +159,14 @@ def user_reduce(
             out: list[dict[str, Any]] = []
             for record in batch.to_pylist():
                 row = {f: record[f] for f in fields}
-                if record[key] != current_key:
-                    current_key, acc = record[key], row
+                if (record[key], record["_b"]) != current_key:
+                    current_key, acc = (record[key], record["_b"]), row
                 else:
                     acc = reducer(acc, row)
                 out.append({**record, **{a: acc[f] for a, f in zip(acc_fields, fields)}})
             yield pa.RecordBatch.from_pylist(out, schema=local_arrow)
 
     local = staged.mapInArrow(fold_local, local_schema)
-    # Bucket ids depend on sampled range bounds; fix them once for both branches and retries.
-    checkpoint_root(df.sparkSession)
-    local = local.checkpoint(eager=True)
     order_struct = F.struct(*[F.col(c) for c in order])
     tails = local.groupBy(key, "_b").agg(F.max_by(F.struct(*acc_fields), order_struct).alias("_t")).select(
         key, "_b", *[F.col("_t")[a].alias(a) for a in acc_fields]

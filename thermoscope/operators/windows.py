@@ -180,7 +180,7 @@ def window_median_approx(readings: DataFrame, size_ms: int = 3600 * MS, accuracy
 # ----------------------------------------------------------------------------
 
 
-def number_rows(readings: DataFrame, keys: list[str], order: list[str | Column], name: str = "_r", splits: int | None = None) -> DataFrame:
+def number_rows(readings: DataFrame, keys: list[str], order: list[str], name: str = "_r", splits: int | None = None) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` (hot keys split across buckets)."""
     return running(readings, keys, order, {name: Count()}, splits=splits)
 
@@ -253,11 +253,13 @@ def window_evict_last_n(
 ) -> DataFrame:
     """Per id and event-time window, aggregate only the last ``n`` rows in arrival order.
 
-    Rows are numbered from the newest backwards, so eviction is a filter.
+    Rows are numbered in arrival order; a row is kept when its number is above
+    the window's row count minus ``n``, so eviction is a filter.
     """
     w = _hour_windows(readings, size_ms)
-    numbered = number_rows(w, ["id", "_ws"], [F.col(c).desc() for c in order], name="_back", splits=splits)
-    kept = numbered.where(F.col("_back") <= n)
+    numbered = number_rows(w, ["id", "_ws"], order, splits=splits)
+    sizes = w.groupBy("id", "_ws").agg(F.count(F.lit(1)).alias("_size"))
+    kept = numbered.join(sizes, ["id", "_ws"]).where(F.col("_r") > F.col("_size") - F.lit(n))
     agg = kept.groupBy("id", "_ws").agg(
         F.count(F.lit(1)).alias("kept"),
         F.max("timestamp").alias("timestamp"),
