@@ -4,8 +4,12 @@ A bounded sample of the sort key is drawn once, ``splits - 1`` boundaries are
 taken from it on the driver, and every row gets its bucket from a balanced
 tree of comparisons against those literal boundaries (about log2(splits)
 comparisons per row, inside generated code).  Because the bucket is a pure
-function of the row, every plan branch and every task retry agrees on it, with
-no range exchange and no materialization.
+function of the row, every plan branch and every task retry agrees on it, and
+no range exchange is needed.
+
+The input is checkpointed once first (to the cluster's checkpoint folder), so
+the count, the sample and the main job read it instead of recomputing its
+upstream parse and shuffles three times.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoscope.session import checkpoint_root
+
 # Rows sampled per wanted bucket; more gives more even buckets.
 SAMPLE_PER_BUCKET = 20
 
@@ -64,6 +70,9 @@ def bucket_of(row: Column, boundaries: list[tuple], names: list[str], types: lis
 
 def with_buckets(df: DataFrame, columns: list[str], splits: int, name: str = "_b") -> DataFrame:
     """Add ``name``: a deterministic range bucket of the sort key ``columns`` (0 .. splits-1)."""
+    if splits > 1:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     boundaries = sample_boundaries(df, columns, splits)
     types = [df.schema[c].dataType for c in columns]
     row = F.struct(*[F.col(c).alias(c) for c in columns])
