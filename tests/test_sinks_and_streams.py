@@ -81,3 +81,29 @@ def test_jdbc_upsert_is_idempotent(spark, data_dir):
     want = feed.ingest_upsert_current_temps(spark, tables)
     norm = lambda df: sorted(tuple(r) for r in df.select("id", "timestamp", "name", "temperature", "location").collect())
     assert norm(stored) == norm(want)
+
+
+def test_event_time_stream_matches_batch_when_nothing_is_late(spark, edge_readings, tmp_path):
+    # made-up in-order readings: event time never goes backwards, so no row is late
+    rows = [
+        (1, "a", 1000, "n1", 36.5, "p1"), (2, "b", 2000, "n2", 37.0, "p2"), (3, "a", 14999, "n3", 38.0, "p3"),
+        (4, "a", 15000, "n4", 38.0, "p4"), (5, "b", 21000, "n5", 30.0, "p5"), (6, "a", 30500, "n6", 39.0, "p6"),
+        (7, "b", 81000, "n8", float("nan"), "p8"), (8, "~end", 10_000_000, "x", 0.0, "x"),
+    ]
+    schema = "offset bigint, id string, timestamp bigint, name string, temperature double, location string"
+    df = spark.createDataFrame(rows, schema).withColumn("partition", F.lit(0)).withColumn(
+        "broker_ts", F.timestamp_millis(F.col("offset") * 1000))
+    folder = str(tmp_path / "in")
+    for i, r in enumerate(df.orderBy("offset").collect()):
+        spark.createDataFrame([r], df.schema).write.mode("append").parquet(os.path.join(folder, f"b{i:03d}"))
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(folder)
+    out = str(tmp_path / "out")
+    q = (jobs.event_time_sliding_peaks(stream).writeStream.outputMode("append").format("parquet")
+         .option("path", out).option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    from thermoscope.operators import watermarks
+
+    batch = watermarks.event_time_sliding_peak(df.where(F.col("id") != "~end"), ["broker_ts", "partition", "offset"], splits=2)
+    norm = lambda d: sorted(tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in d.collect())
+    streamed = spark.read.parquet(out).where(F.col("id") != "~end").select(*batch.columns)
+    assert norm(streamed) == norm(batch)
