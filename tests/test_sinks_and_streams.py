@@ -3,8 +3,6 @@
 import os
 import tempfile
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from thermoscope.operators import stats
@@ -57,12 +55,11 @@ def test_running_word_count_stream_continues_after_restart(spark, data_dir):
     assert streamed.count() == streamed.select("path", "line_no", "pos").distinct().count()
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's Derby dialect binds null strings as CLOB, which Derby rejects for VARCHAR columns")
 def test_jdbc_upsert_is_idempotent(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     url = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-')}/db;create=true"
     current = spark.read.parquet(f"{tables}/current_temps.parquet")
-    jdbc.append(current, url, "CURRENT_TEMPS")
+    jdbc.append(current, url, "CURRENT_TEMPS", keys=["id"])
     read = feed._resumed(spark, tables, "cur-temp-upsert")
     from thermoscope.sources import feed as src
 

@@ -11,14 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 
-def _string_columns(df: DataFrame, width: int = 1024) -> str:
-    return ", ".join(f"{f.name} VARCHAR({width})" for f in df.schema.fields if isinstance(f.dataType, StringType))
+def _string_columns(df: DataFrame, keys: list[str], width: int = 1024) -> str:
+    """VARCHAR types for string key columns, which the database must compare.
 
+    Other string columns keep the dialect's own string type, the type Spark also
+    binds their nulls with (some dialects use CLOB, which VARCHAR columns reject).
+    """
+    return ", ".join(
+        f"{f.name} VARCHAR({width})" for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name in keys
+    )
 
-def append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Insert every row (duplicates kept)."""
+
+def append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, keys: list[str] | None = None) -> None:
+    """Insert every row (duplicates kept); ``keys`` are created as comparable VARCHAR columns."""
     writer = df.write.mode("append")
-    types = _string_columns(df)
+    types = _string_columns(df, keys or [])
     if types:
         writer = writer.option("createTableColumnTypes", types)
     writer.jdbc(url, table, properties=properties or {})
@@ -42,11 +49,18 @@ def execute(spark: SparkSession, url: str, statement: str, properties: dict[str,
 
 
 def merge_statement(table: str, staging: str, keys: list[str], update: list[str], insert: list[str]) -> str:
-    """``MERGE`` that updates ``update`` columns of matched keys and inserts unseen keys."""
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    sets = ", ".join(f"{c} = s.{c}" for c in update)
-    cols = ", ".join(insert)
-    vals = ", ".join(f"s.{c}" for c in insert)
+    """``MERGE`` that updates ``update`` columns of matched keys and inserts unseen keys.
+
+    Column names are quoted, as Spark's JDBC writer creates them.
+    """
+
+    def q(name: str) -> str:
+        return '"' + name.replace('"', '""') + '"'
+
+    on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in keys)
+    sets = ", ".join(f"{q(c)} = s.{q(c)}" for c in update)
+    cols = ", ".join(q(c) for c in insert)
+    vals = ", ".join(f"s.{q(c)}" for c in insert)
     return (
         f"MERGE INTO {table} t USING {staging} s ON {on} "
         f"WHEN MATCHED THEN UPDATE SET {sets} "
@@ -69,7 +83,7 @@ def upsert(
     """
     staging = staging or f"{table}_STAGE"
     writer = collapsed.write.mode("overwrite").option("truncate", "true")
-    types = _string_columns(collapsed)
+    types = _string_columns(collapsed, keys)
     if types:
         writer = writer.option("createTableColumnTypes", types)
     writer.jdbc(url, staging, properties=properties or {})
