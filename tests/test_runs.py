@@ -39,3 +39,85 @@ def test_landing_rerun_adds_no_rows(spark, data_dir):
     runs.split_outputs(spark, tables, f"{run}/routes")
     routes = {r.route: r["count"] for r in spark.read.parquet(f"{run}/routes").groupBy("route").count().collect()}
     assert sum(routes.values()) == feed.parse_feed_lenient(spark, tables).count()
+
+
+def _recorder(folder):
+    """A client factory that writes every batch it is sent to a new JSON-lines file."""
+    import json
+    import uuid
+
+    def factory():
+        class Recorder:
+            def __init__(self):
+                self.path = os.path.join(folder, f"{uuid.uuid4().hex}.jsonl")
+                self.handle = open(self.path, "w", encoding="utf-8")
+
+            def send(self, items):
+                for item in items:
+                    self.handle.write(json.dumps(item) + "\n")
+
+            def close(self):
+                self.handle.close()
+
+        return Recorder()
+
+    return factory
+
+
+def _recorded(folder):
+    import glob
+    import json
+
+    out = []
+    for path in glob.glob(os.path.join(folder, "*.jsonl")):
+        with open(path, encoding="utf-8") as handle:
+            out.extend(json.loads(line) for line in handle)
+    return out
+
+
+def test_hash_and_search_delivery(spark, data_dir):
+    from thermoscope.plans import files
+
+    tables = os.path.join(data_dir, "odd")
+    hashes, docs = tempfile.mkdtemp(prefix="hash-"), tempfile.mkdtemp(prefix="docs-")
+    runs.hash_latest_temperatures(spark, tables, _recorder(hashes))
+    runs.index_file_readings(spark, tables, _recorder(docs), batch_size=7)
+    got = sorted((r["hash"], r["field"], r["value"]) for r in _recorded(hashes))
+    assert got == sorted(tuple(r) for r in files.file_to_redis_hash(spark, tables).collect())
+    import json
+
+    sent = sorted(json.dumps(json.loads(r["document"]), sort_keys=True) for r in _recorded(docs))
+    want = sorted(
+        json.dumps({k: r[k] for k in ("id", "timestamp", "name", "temperature", "location") if r[k] is not None}, sort_keys=True)
+        for r in files.file_to_search_index(spark, tables).collect()
+    )
+    assert sent == want
+
+
+def test_window_counts_store_replay_unchanged(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    run = tempfile.mkdtemp(prefix="counts-")
+    url = f"jdbc:derby:{run}/db;create=true"
+    counts = feed.window_count_store(spark, tables)
+    jdbc.append(counts.limit(0), url, "WINDOW_COUNTS", keys=["id"])
+    for _ in range(2):
+        runs.store_window_counts(spark, tables, url, "WINDOW_COUNTS", f"{run}/commits")
+    stored = spark.read.jdbc(url, "WINDOW_COUNTS")
+    norm = lambda df: sorted((r.id, r.window_start, r.window_end, r["count"]) for r in df.collect())
+    assert norm(stored) == norm(counts)
+
+
+def test_alert_diversion_and_late_outputs(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    run = tempfile.mkdtemp(prefix="alerts-")
+    runs.divert_fever_alerts(spark, tables, f"{run}/main", f"{run}/alerts")
+    routed = feed.fever_alert_diversion(spark, tables)
+    main = spark.read.json(f"{run}/main")
+    alerts = spark.read.json(f"{run}/alerts")
+    assert main.count() + alerts.count() == routed.count()
+    assert sorted((r.key, r.value) for r in alerts.collect()) == sorted(
+        (r.msg_key, r.value) for r in routed.where("route = 'alert'").collect())
+    runs.write_late_readings(spark, tables, f"{run}/windows", f"{run}/late")
+    late = spark.read.parquet(f"{run}/late").count()
+    counted = spark.read.parquet(f"{run}/windows").agg(F.sum("readings")).first()[0]
+    assert late + counted == feed.parse_feed_strict(spark, tables).count()

@@ -79,3 +79,94 @@ def fan_out_readings(spark: SparkSession, tables: str, url: str, table: str, top
         messages.publish_files(messages.topic_records(readings, routing.render_record(readings)), topic_folder)
     finally:
         readings.unpersist()
+
+
+def _publish(records, folder: str | None, servers: str | None, topic: str | None) -> None:
+    if servers:
+        messages.publish(records, servers, topic)
+    elif folder:
+        messages.publish_files(records, folder)
+    else:
+        raise ValueError("give a Kafka bootstrap address or a folder for the records")
+
+
+def publish_window_summaries(
+    spark: SparkSession, tables: str, commits: str, folder: str | None = None,
+    servers: str | None = None, topic: str = "thermo-summaries", group: str = "win-summary-30s",
+) -> None:
+    """30 s summaries of the group's unread readings as unkeyed records; then commit offsets.
+
+    Rejected messages go nowhere here; pass them through :func:`land_readings` to keep them.
+    """
+    offsets = spark.read.parquet(f"{tables}/consumer_offsets.parquet")
+    read = off.resume_from_committed(feed._messages(spark, tables), offsets, group, src.DEFAULT_TOPIC)
+    summaries = feed.window_summary_publish(spark, tables)
+    _publish(messages.topic_records(summaries, F.col("value")), folder, servers, topic)
+    off.next_commits(read, group).write.mode("append").parquet(commits)
+
+
+def publish_peak_readings(
+    spark: SparkSession, tables: str, commits: str, folder: str | None = None,
+    servers: str | None = None, topic: str = "thermo-peaks", group: str = "peak-publish",
+) -> None:
+    """After each unread reading, its sensor's hottest reading so far as a record; then commit."""
+    offsets = spark.read.parquet(f"{tables}/consumer_offsets.parquet")
+    read = off.resume_from_committed(feed._messages(spark, tables), offsets, group, src.DEFAULT_TOPIC)
+    peaks = feed.peak_reading_publish(spark, tables)
+    _publish(messages.topic_records(peaks, F.col("value")), folder, servers, topic)
+    off.next_commits(read, group).write.mode("append").parquet(commits)
+
+
+def store_window_counts(
+    spark: SparkSession, tables: str, url: str, table: str, commits: str, group: str = "count-store-10s"
+) -> None:
+    """Upsert per-sensor 10 s window counts keyed by (id, window_start); a replay leaves them unchanged."""
+    offsets = spark.read.parquet(f"{tables}/consumer_offsets.parquet")
+    read = off.resume_from_committed(feed._messages(spark, tables), offsets, group, src.DEFAULT_TOPIC)
+    counts = feed.window_count_store(spark, tables)
+    jdbc.upsert(counts, url, table, ["id", "window_start"], ["window_end", "count"])
+    off.next_commits(read, group).write.mode("append").parquet(commits)
+
+
+def append_file_readings(spark: SparkSession, tables: str, url: str, table: str, quarantine: str) -> None:
+    """Append strict full-file readings to a table; rejected lines go to ``quarantine``."""
+    from thermoscope.plans import files as file_jobs
+    from thermoscope.sources import files as file_src
+
+    lines = file_src.under_prefix(file_src.read_line_table(spark, f"{tables}/reading_files.parquet"), file_src.FULL_PREFIX)
+    jdbc.append(file_jobs.file_append_to_db(spark, tables), url, table, keys=["path"])
+    file_src.rejected_lines(lines).write.mode("overwrite").parquet(quarantine)
+
+
+def hash_latest_temperatures(spark: SparkSession, tables: str, client_factory) -> None:
+    """Set each sensor's latest full-file temperature as a field of one hash (last write wins)."""
+    from thermoscope.plans import files as file_jobs
+
+    messages.deliver(file_jobs.file_to_redis_hash(spark, tables), client_factory)
+
+
+def index_file_readings(spark: SparkSession, tables: str, client_factory, batch_size: int = 500) -> None:
+    """Send each full-file reading to the search index as a document of five strings."""
+    from thermoscope.plans import files as file_jobs
+
+    docs = file_jobs.file_to_search_index(spark, tables)
+    messages.deliver(messages.search_documents(docs, feed.FIELDS), client_factory, batch_size)
+
+
+def divert_fever_alerts(spark: SparkSession, tables: str, main_folder: str, alert_folder: str) -> None:
+    """From one read: normal readings as text records, fever readings as alerts keyed by name."""
+    routed = feed.fever_alert_diversion(spark, tables)
+    routed.persist()
+    try:
+        normal = routed.where(F.col("route") == "normal")
+        alerts = routed.where(F.col("route") == "alert")
+        messages.publish_files(messages.topic_records(normal, F.col("value")), main_folder)
+        messages.publish_files(messages.topic_records(alerts, F.col("value"), F.col("msg_key")), alert_folder)
+    finally:
+        routed.unpersist()
+
+
+def write_late_readings(spark: SparkSession, tables: str, windows_out: str, late_out: str) -> None:
+    """Tumbling peaks with a grace period, and the readings too late for them, to two outputs."""
+    feed.allowed_lateness(spark, tables).write.mode("overwrite").parquet(windows_out)
+    feed.late_side_output(spark, tables).write.mode("overwrite").parquet(late_out)
