@@ -104,3 +104,29 @@ def test_event_time_stream_matches_batch_when_nothing_is_late(spark, edge_readin
     norm = lambda d: sorted(tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in d.collect())
     streamed = spark.read.parquet(out).where(F.col("id") != "~end").select(*batch.columns)
     assert norm(streamed) == norm(batch)
+
+
+def test_rolling_peak_stream_matches_batch_for_any_batching(spark, data_dir, tmp_path):
+    tables = os.path.join(data_dir, "odd")
+    readings = feed.lenient(spark, tables)
+    rows = sorted(readings.collect(), key=lambda r: (r.broker_ts, r.partition, r.offset))
+    folder = str(tmp_path / "in")
+    chunk = max(1, len(rows) // 5)
+    for n, i in enumerate(range(0, len(rows), chunk)):
+        # one file per chunk; the file source takes files in modification-time order
+        part = os.path.join(str(tmp_path), f"c{i:06d}")
+        spark.createDataFrame(rows[i : i + chunk], readings.schema).coalesce(1).write.parquet(part)
+        (data,) = [f for f in os.listdir(part) if f.endswith(".parquet")]
+        os.makedirs(folder, exist_ok=True)
+        target = os.path.join(folder, f"c{i:06d}.parquet")
+        os.rename(os.path.join(part, data), target)
+        os.utime(target, (1_000_000 + n, 1_000_000 + n))
+    want = feed.rolling_peak_per_sensor(spark, tables)
+    norm = lambda d: sorted(tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in d.select(*want.columns).collect())
+    expected = norm(want)
+    for per_trigger in (1, 100):
+        stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", per_trigger).option(
+            "recursiveFileLookup", True).parquet(folder)
+        out, ckpt = str(tmp_path / f"out{per_trigger}"), str(tmp_path / f"ckpt{per_trigger}")
+        jobs.to_parquet(jobs.rolling_peak(stream), out, ckpt).awaitTermination()
+        assert norm(spark.read.parquet(out)) == expected

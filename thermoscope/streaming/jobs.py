@@ -7,6 +7,7 @@ resumes where it left off.  Bounded inputs use ``trigger(availableNow=True)``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -105,3 +106,67 @@ def event_time_sliding_peaks(
         "temperature",
         F.col("_first.location").alias("location"),
     )
+
+
+def _temperature_rank(t: float) -> tuple:
+    """Order of temperatures: NaN above every number and equal to NaN; -0.0 below 0.0."""
+    if math.isnan(t):
+        return (1, 0.0, 1)
+    return (0, t, 0 if (t == 0.0 and math.copysign(1.0, t) < 0) else 1)
+
+
+def rolling_peak(readings: DataFrame, key: str = "id", order: list[str] | None = None) -> DataFrame:
+    """After each reading of a stream, its key's hottest reading so far (earliest wins a tie).
+
+    The best reading is keyed state, so the result is the same for any
+    batching and continues after a restart.  Within a micro-batch a key's rows
+    are taken in ``order``; across batches, batch order is arrival order.
+    Output: the triggering row's ``topic``, ``partition``, ``offset`` and the
+    winner's ``win_partition``, ``win_offset`` and reading fields.
+    """
+    order = order or ["broker_ts", "partition", "offset"]
+    fields = ["partition", "offset", "id", "timestamp", "name", "temperature", "location"]
+    staged = readings.select("topic", *order, *[c for c in fields if c not in order], F.isnan("temperature").alias("_nan"))
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        if state.exists:
+            s = state.get
+            best = dict(zip(["partition", "offset", "id", "timestamp", "name", "temperature", "location", "_nan"], s))
+            if best["_nan"]:
+                best["temperature"] = float("nan")
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order)
+        out = []
+        for r in rows.to_dict("records"):
+            t = float("nan") if r["_nan"] else r["temperature"]
+            if best is None or _temperature_rank(t) > _temperature_rank(best["temperature"]):
+                best = {f: r[f] for f in fields}
+                best["temperature"] = t
+            out.append({
+                "topic": r["topic"], "partition": r["partition"], "offset": r["offset"],
+                "win_offset": best["offset"], "win_partition": best["partition"], "id": best["id"],
+                "timestamp": best["timestamp"], "name": best["name"],
+                "temperature": 0.0 if math.isnan(best["temperature"]) else best["temperature"],
+                "location": best["location"], "_nan": math.isnan(best["temperature"]),
+            })
+        state.update(tuple(
+            [best[f] for f in fields[:5]]
+            + [0.0 if math.isnan(best["temperature"]) else best["temperature"], best["location"], math.isnan(best["temperature"])]
+        ))
+        yield pd.DataFrame(out, columns=[
+            "topic", "partition", "offset", "win_offset", "win_partition", "id", "timestamp", "name",
+            "temperature", "location", "_nan"])
+
+    result = staged.groupBy(key).applyInPandasWithState(
+        step,
+        outputStructType="topic string, partition int, offset bigint, win_offset bigint, win_partition int, id string, "
+        "timestamp bigint, name string, temperature double, location string, _nan boolean",
+        stateStructType="partition int, offset bigint, id string, timestamp bigint, name string, temperature double, "
+        "location string, nan boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    # pandas carries NaN as null, so NaN travels as a flag and is restored here
+    return result.withColumn(
+        "temperature", F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("temperature"))
+    ).drop("_nan")
