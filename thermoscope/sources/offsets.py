@@ -40,16 +40,23 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per committed (group, topic, partition): log end offset and unread message count.
 
     The end offset is one past the largest offset seen; lag counts distinct
-    messages at or above the committed offset (gaps are not counted).
+    messages at or above the committed offset (gaps are not counted).  The
+    messages are streamed against the small commits table and counted map-side,
+    so only one row per (group, partition) leaves each task; the results are
+    then attached to the commits, keeping partitions that have no messages.
     """
+    commits = offsets.select("group_id", "topic", "partition", "committed_offset")
     distinct = dedup_messages(messages.select("topic", "partition", "offset"))
-    per_partition = distinct.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    joined = offsets.select("group_id", "topic", "partition", "committed_offset").join(
-        distinct.withColumnRenamed("offset", "_o"), ["topic", "partition"], "left"
+    unread = (
+        distinct.join(commits, ["topic", "partition"])
+        .where(F.col("offset") >= F.col("committed_offset"))
+        .groupBy("group_id", "topic", "partition")
+        .agg(F.count(F.lit(1)).alias("lag"))
     )
-    lag = joined.groupBy("group_id", "topic", "partition", "committed_offset").agg(
-        F.count(F.when(F.col("_o") >= F.col("committed_offset"), 1)).alias("lag")
-    )
-    return lag.join(per_partition, ["topic", "partition"], "left").select(
-        "group_id", "topic", "partition", "committed_offset", "end_offset", "lag"
+    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    return (
+        commits.join(unread, ["group_id", "topic", "partition"], "left")
+        .join(ends, ["topic", "partition"], "left")
+        .select("group_id", "topic", "partition", "committed_offset", "end_offset",
+                F.coalesce(F.col("lag"), F.lit(0)).cast("bigint").alias("lag"))
     )
