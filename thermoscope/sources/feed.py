@@ -139,13 +139,19 @@ def parse_readings(
         df = df.where(has_content("value"))
     exact = mode == "strict"
     df = df.where(F.col("value").isNotNull())
-    out = staged_parse(
+    if dedup:
+        # Copies of a message are identical, so deduplicating before parsing gives
+        # the same rows; the parse then runs after the shuffle, spread over the
+        # shuffle partitions instead of however few input splits the files give.
+        # Whole-row distinct keeps no string in an aggregation buffer, so it is
+        # hash-based with a map-side partial step.
+        df = df.select("topic", "partition", "offset", "broker_ts", "value").distinct()
+    return staged_parse(
         df,
         ["topic", "partition", "offset", "broker_ts"],
         (lambda n: n == 5) if exact else (lambda n: n >= 5),
         FEED_LAYOUT,
     )
-    return dedup_messages(out) if dedup else out
 
 
 def rejected_messages(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
