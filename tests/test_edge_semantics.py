@@ -65,3 +65,13 @@ def test_lateness_and_grace(edge_readings):
     kept = watermarks.allowed_lateness(edge_readings, ORDER, grace_ms=10000, splits=2)
     a0 = kept.where((F.col("id") == "a") & (F.col("window_start") == 0)).first()
     assert (a0.readings, a0.temperature) == (3, 39.0)
+
+
+def test_normalize_column_composes_only_what_needs_it(spark):
+    from thermoscope.operators.stats import normalize_column
+
+    decomposed, composed = "Cafe\u0301", "Caf\u00e9"
+    rows = [(decomposed,), (composed,), ("Lab 1",), (None,), ("A\u030a",)]
+    df = spark.createDataFrame(rows, "location string")
+    got = sorted(normalize_column(df, "location").collect(), key=lambda r: (r["location"] is None, r["location"] or ""))
+    assert [r["location"] for r in got] == sorted([composed, composed, "Lab 1", "\u00c5"]) + [None]

@@ -21,13 +21,14 @@ def nfc(values: pd.Series) -> pd.Series:
 def normalize_column(df: DataFrame, column: str) -> DataFrame:
     """Replace ``column`` by its NFC form, normalizing each distinct value once.
 
-    The Python step runs on the distinct values only; the mapping is joined back
-    (Spark broadcasts it when it is small, checked at run time by AQE).
+    ASCII text is already in NFC, so the Python step runs only on the distinct
+    values holding a non-ASCII character; the mapping is joined back (Spark
+    broadcasts it when it is small, checked at run time by AQE).
     """
-    distinct = df.select(column).distinct()
+    distinct = df.select(column).distinct().where(F.col(column).rlike("[^\\x00-\\x7F]"))
     mapping = distinct.select(F.col(column).alias("_raw"), nfc(F.col(column)).alias("_nfc"))
-    joined = df.join(mapping, df[column].eqNullSafe(mapping["_raw"]), "left")
-    return joined.withColumn(column, F.col("_nfc")).drop("_raw", "_nfc")
+    joined = df.join(mapping, df[column] == mapping["_raw"], "left")
+    return joined.withColumn(column, F.coalesce(F.col("_nfc"), F.col(column))).drop("_raw", "_nfc")
 
 
 def location_hourly_stats(readings: DataFrame, limit: float = 37.0) -> DataFrame:
