@@ -14,21 +14,18 @@ from thermoscope.operators.routing import above
 
 @F.pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string (null stays null)."""
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+    """Unicode NFC form of each string (null stays null; ASCII text is already NFC)."""
+    return values.map(lambda v: v if v is None or v.isascii() else unicodedata.normalize("NFC", v))
 
 
 def normalize_column(df: DataFrame, column: str) -> DataFrame:
-    """Replace ``column`` by its NFC form, normalizing each distinct value once.
+    """Replace ``column`` by its NFC form, in Arrow batches.
 
-    ASCII text is already in NFC, so the Python step runs only on the distinct
-    values holding a non-ASCII character; the mapping is joined back (Spark
-    broadcasts it when it is small, checked at run time by AQE).
+    Apply it after rows have been reduced (as :func:`location_hourly_stats`
+    does), so Python sees partials rather than raw rows, in one pass and with
+    no join back.
     """
-    distinct = df.select(column).distinct().where(F.col(column).rlike("[^\\x00-\\x7F]"))
-    mapping = distinct.select(F.col(column).alias("_raw"), nfc(F.col(column)).alias("_nfc"))
-    joined = df.join(mapping, df[column] == mapping["_raw"], "left")
-    return joined.withColumn(column, F.coalesce(F.col("_nfc"), F.col(column))).drop("_raw", "_nfc")
+    return df.withColumn(column, nfc(F.col(column)))
 
 
 def location_hourly_stats(readings: DataFrame, limit: float = 37.0) -> DataFrame:
