@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoscope.llm import language, packing, repetition, simhash, templates, token_counts, token_files, url_filter
+from thermoscope.llm import katz, language, packing, repetition, simhash, templates, token_counts, token_files, url_filter
 from thermoscope.llm.encoding import text_encoder, token_ids
 from thermoscope.session import scratch_path
 
@@ -125,3 +125,14 @@ def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
     pages = table(spark, tables, "pages").select("page_id", url_filter.host_of(url).alias("host"), url_filter.path_of(url).alias("path"))
     found = pages.select("*", url_filter.url_verdict("host", "path", rules).alias("r"), url_filter.url_verdict("host", "path", spam).alias("s"))
     return found.select("page_id", "host", "path", F.col("r.entry").alias("rule"), F.coalesce("r.verdict", "s.verdict", F.lit("allow")).alias("verdict"))
+
+
+def score_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is under a bigram model learned from six sevenths of them.
+
+    Returns doc_id, held_out (not learned from), n_tokens, n_known, train_tokens,
+    base_score and score.
+    """
+    held_out = bucket("doc_id", 7) == 2
+    scores = katz.score_texts(table(spark, tables, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
