@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.plans import feed, runs
 from thermoscope.sinks import jdbc
+from thermoscope.sources import offsets
 
 
 def test_ingest_upsert_job_replay_changes_nothing(spark, data_dir):
@@ -21,10 +22,11 @@ def test_ingest_upsert_job_replay_changes_nothing(spark, data_dir):
     norm = lambda df: sorted(tuple(r) for r in df.select("id", "timestamp", "name", "temperature", "location").collect())
     assert norm(stored) == norm(want)
     resumed = feed.resume_from_committed_offsets(spark, tables)
-    commits = spark.read.parquet(f"{run}/commits").distinct().collect()
-    expected = resumed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("c")).collect()
+    commits = offsets.latest_commits(spark.read.parquet(f"{run}/commits")).collect()
+    own = spark.read.parquet(f"{tables}/sensor_feed.parquet").where("topic = 'thermo-readings'")
+    expected = own.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("c")).collect()
     assert sorted((r.topic, r.partition, r.committed_offset) for r in commits) == sorted(tuple(r) for r in expected)
-    quarantined = spark.read.parquet(f"{run}/quarantine").select("topic", "partition", "offset").distinct().count()
+    quarantined = spark.read.parquet(f"{run}/quarantine").count()
     accepted = feed.parse_feed_strict(spark, tables).join(resumed.select("topic", "partition", "offset"), ["topic", "partition", "offset"]).count()
     assert quarantined + accepted == resumed.count()
 
@@ -101,7 +103,7 @@ def test_window_counts_store_replay_unchanged(spark, data_dir):
     counts = feed.window_count_store(spark, tables)
     jdbc.append(counts.limit(0), url, "WINDOW_COUNTS", keys=["id"])
     for _ in range(2):
-        runs.store_window_counts(spark, tables, url, "WINDOW_COUNTS", f"{run}/commits")
+        runs.store_window_counts(spark, tables, url, "WINDOW_COUNTS", f"{run}/commits", f"{run}/quarantine")
     stored = spark.read.jdbc(url, "WINDOW_COUNTS")
     norm = lambda df: sorted((r.id, r.window_start, r.window_end, r["count"]) for r in df.collect())
     assert norm(stored) == norm(counts)

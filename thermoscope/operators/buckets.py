@@ -1,9 +1,8 @@
 """Deterministic range buckets over a sort key, for splitting hot keys.
 
 A bounded sample of the sort key is drawn once, ``splits - 1`` boundaries are
-taken from it on the driver, and every row gets its bucket from a balanced
-tree of comparisons against those literal boundaries (about log2(splits)
-comparisons per row, inside generated code).  Because the bucket is a pure
+taken from it on the driver, and every row gets its bucket by binary search in
+the constant array of those boundaries (about log2(splits) comparisons per row).  Because the bucket is a pure
 function of the row, every plan branch and every task retry agrees on it, and
 no range exchange is needed.
 
@@ -55,17 +54,22 @@ def _sort_key(values: tuple) -> tuple:
 
 
 def bucket_of(row: Column, boundaries: list[tuple], names: list[str], types: list) -> Column:
-    """Bucket index of ``row``: the number of boundaries that are <= row (binary search)."""
-    lits = [_literal(b, names, types) for b in boundaries]
-
-    def search(lo: int, hi: int) -> Column:
-        # answer lies in [lo, hi]; boundaries[lo:hi] are undecided
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(row < lits[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(lits))
+    """Bucket index of ``row``: the number of boundaries that are <= row.
+
+    Binary search in one constant array by halving steps, so the expression has the
+    same size for any number of buckets.
+    """
+    if not boundaries:
+        return F.lit(0)
+    bounds = F.array(*[_literal(b, names, types) for b in boundaries])
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(boundaries).bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda found, step: F.when(
+            (found + step <= len(boundaries)) & (F.get(bounds, found + step - 1) <= row), found + step
+        ).otherwise(found),
+    )
 
 
 def with_buckets(df: DataFrame, columns: list[str], splits: int, name: str = "_b") -> DataFrame:

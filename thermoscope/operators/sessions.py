@@ -31,7 +31,7 @@ def sessions(
     ranged = with_buckets(readings, [key, time_col], n, "_b")
     inside = Window.partitionBy(key, "_b").orderBy(t)
     prev = F.lag(t).over(inside)
-    starts = ranged.withColumn("_new", F.when(prev.isNull() | (t - prev > F.lit(gap)), 1).otherwise(0))
+    starts = ranged.withColumn("_new", F.when(F.try_subtract(t, prev) <= F.lit(gap), 0).otherwise(1))
     numbered = starts.withColumn("_j", F.sum("_new").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     parts = numbered.groupBy(key, "_b", "_j").agg(
         F.min(t).alias("_lo"),
@@ -47,7 +47,7 @@ def sessions(
     upto = along.rowsBetween(Window.unboundedPreceding, 0)
     prev_last = F.lag("_last").over(along)
     merged = buckets.withColumn(
-        "_merge", F.when(prev_last.isNotNull() & (F.col("_first") - prev_last <= F.lit(gap)), 1).otherwise(0)
+        "_merge", F.when(F.try_subtract(F.col("_first"), prev_last) <= F.lit(gap), 1).otherwise(0)
     )
     offsets = merged.select(
         key,

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from thermoscope.operators.windows import has_timestamp
 from pyspark.sql.types import StringType
 
 from thermoscope.operators.routing import above
@@ -34,6 +35,7 @@ def location_hourly_stats(readings: DataFrame, limit: float = 37.0) -> DataFrame
     Rows are first reduced to (raw location, hour, id) partials, so only those
     partials are normalized and re-aggregated.
     """
+    readings = readings.where(has_timestamp(F.col("timestamp")))
     hour_ms = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(3600 * 1000))
     partial = readings.groupBy("location", hour_ms.alias("_h"), "id").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -118,6 +118,26 @@ def user_process(df: DataFrame, route: Callable[[pd.DataFrame], pd.Series], outp
     return {name: routed.where(F.col("_output") == name).drop("_output") for name in outputs}
 
 
+def _fold_in_order(df, key, order, fields, reducer, out_schema, tasks) -> DataFrame:
+    rest = [c for c in df.columns if c not in fields]
+    schema = StructType([df.schema[c] for c in rest] + [out_schema[f] for f in fields])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current: Any = object()
+        acc: dict[str, Any] = {}
+        for batch in batches:
+            out = []
+            for record in batch.to_pylist():
+                row = {f: record[f] for f in fields}
+                acc = reducer(acc, row) if record[key] == current else row
+                current = record[key]
+                out.append({**{c: record[c] for c in rest}, **acc})
+            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+
+    return df.repartition(tasks, key).sortWithinPartitions(key, *order).mapInArrow(fold, schema)
+
+
 def user_reduce(
     df: DataFrame,
     key: str,
@@ -126,11 +146,13 @@ def user_reduce(
     reducer: Callable[[dict[str, Any], dict[str, Any]], dict[str, Any]],
     schema: StructType | str,
     splits: int | None = None,
+    associative: bool = False,
 ) -> DataFrame:
-    """Running fold of each key's rows in ``order`` with an associative ``reducer(acc, row) -> acc``.
+    """Running fold of each key's rows in ``order`` with ``reducer(acc, row) -> acc``.
 
     Emits, for every row, the key's result so far in the ``fields`` of ``schema``.
-    Rows get deterministic range buckets of (key, order); each bucket folds its
+    By default a key's rows pass through one task in order, which holds only the
+    result so far.  State that the reducer is ``associative`` to split hot keys: rows get deterministic range buckets of (key, order); each bucket folds its
     rows in order, the buckets' totals are folded per key (at most ``splits`` per key),
     and each row's result is ``reducer(prefix of earlier buckets, local result)``.
     Associativity is what lets a hot key be split; the reducers this library
@@ -139,6 +161,8 @@ def user_reduce(
     n = default_splits(df.sparkSession, splits)
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     keep = [c for c in df.columns]
+    if not associative:
+        return _fold_in_order(df, key, order, fields, reducer, out_schema, n)
     staged = (
         with_buckets(df, [key, *order], n, "_b")
         .repartition(n, key, "_b")

@@ -120,7 +120,18 @@ def epoch_window_start(ms: Column, size_ms: int) -> Column:
 # ----------------------------------------------------------------------------
 
 
+# The last epoch ms that a TIMESTAMP can hold is a little above this.
+LAST_TIMESTAMP_MS = (1 << 63) // 1000 - (1 << 42)
+
+
+def has_timestamp(ms: Column) -> Column:
+    """Whether an epoch in ms, and windows about it, can be given as TIMESTAMP."""
+    return ms.between(-LAST_TIMESTAMP_MS, LAST_TIMESTAMP_MS)
+
+
 def _hour_windows(readings: DataFrame, size_ms: int) -> DataFrame:
+    """Readings with the start of their window; those beyond the range of TIMESTAMP have none and are left out."""
+    readings = readings.where(has_timestamp(F.col("timestamp")))
     start = epoch_window_start(F.col("timestamp"), size_ms)
     return readings.withColumn("_ws", start)
 

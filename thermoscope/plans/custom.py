@@ -88,6 +88,7 @@ def user_reduce(spark: SparkSession, tables: str) -> DataFrame:
     out = uf.user_reduce(
         readings, "id", ORDER, ["timestamp", "name", "temperature", "location"], latest_max,
         "timestamp bigint, name string, temperature double, location string",
+        associative=True,
     )
     return out.select(*POSITION, *FIELDS)
 

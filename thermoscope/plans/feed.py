@@ -73,7 +73,9 @@ def parse_reject_report(spark: SparkSession, tables: str) -> DataFrame:
 def land_readings_table(spark: SparkSession, tables: str) -> DataFrame:
     """Strict readings of both topics with their UTC event date (the partition column of the landed table)."""
     r = strict(spark, tables, topic=None)
-    return r.select(*POSITION, "broker_ts", *FIELDS, F.to_date(F.timestamp_millis("timestamp")).alias("event_date"))
+    # null where the event time is beyond the range of TIMESTAMP
+    event_date = F.when(windows.has_timestamp(F.col("timestamp")), F.to_date(F.timestamp_millis("timestamp")))
+    return r.select(*POSITION, "broker_ts", *FIELDS, event_date.alias("event_date"))
 
 
 # --- routing ------------------------------------------------------------------
@@ -291,7 +293,11 @@ def upsert_change_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def window_summary_publish(spark: SparkSession, tables: str) -> DataFrame:
     """30 s arrival-window summaries of the group's unread readings, as text records."""
-    read = _resumed(spark, tables, "win-summary-30s")
+    return summarise_windows(_resumed(spark, tables, "win-summary-30s"))
+
+
+def summarise_windows(read: DataFrame) -> DataFrame:
+    """The rows of :func:`window_summary_publish` for the messages that a run reads."""
     readings = src.parse_readings(read, src.DEFAULT_TOPIC, "strict", dedup=False)
     summary = windows.time_window_summary(readings, "id", "broker_ts", 30, summary=windows.first_last_summary(ORDER))
     return summary.select("id", "window_start", "window_end", routing.render_record(summary).alias("value"))
@@ -299,7 +305,11 @@ def window_summary_publish(spark: SparkSession, tables: str) -> DataFrame:
 
 def peak_reading_publish(spark: SparkSession, tables: str) -> DataFrame:
     """After each unread reading, the sensor's hottest reading so far as a text record."""
-    read = _resumed(spark, tables, "peak-publish")
+    return running_peaks(_resumed(spark, tables, "peak-publish"))
+
+
+def running_peaks(read: DataFrame) -> DataFrame:
+    """The rows of :func:`peak_reading_publish` for the messages that a run reads."""
     readings = src.parse_readings(read, src.DEFAULT_TOPIC, "lenient", dedup=False)
     best = rolling.rolling_best(readings, "id", ORDER, FIELDS, highest=True)
     b = F.col("best")
@@ -309,7 +319,11 @@ def peak_reading_publish(spark: SparkSession, tables: str) -> DataFrame:
 
 def window_count_store(spark: SparkSession, tables: str) -> DataFrame:
     """Readings per sensor per 10 s arrival window of the group's unread readings."""
-    read = _resumed(spark, tables, "count-store-10s")
+    return count_windows(_resumed(spark, tables, "count-store-10s"))
+
+
+def count_windows(read: DataFrame) -> DataFrame:
+    """The rows of :func:`window_count_store` for the messages that a run reads."""
     readings = src.parse_readings(read, src.DEFAULT_TOPIC, "strict", dedup=False)
     us = F.unix_micros("broker_ts")
     start = us - F.pmod(us, F.lit(10 * 1000 * 1000))

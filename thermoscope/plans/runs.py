@@ -1,13 +1,14 @@
 """Runnable batch jobs with their side effects: quarantine, writes, offset commits.
 
-Each returns nothing and is safe to rerun: landing overwrites only the event
-dates it produces, the upsert is a keyed MERGE, and offsets are committed only
+Each returns nothing and is safe to rerun: landing and quarantine add only messages
+that they do not hold, the upsert is a keyed MERGE, and offsets are committed only
 after the outputs are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.operators import routing, stats
@@ -16,17 +17,57 @@ from thermoscope.sinks import jdbc, messages
 from thermoscope.sources import feed as src
 from thermoscope.sources import offsets as off
 
+STORE = ["group_id", "topic", "partition", "committed_offset"]
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def append_new(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append the messages that the table at ``path`` does not hold yet, by topic, partition and offset."""
+    stored = _stored(rows.sparkSession, path)
+    if stored is not None:
+        rows = rows.join(stored.select(*feed.POSITION), feed.POSITION, "left_anti").select(rows.columns)
+    rows.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
+
+
+class GroupRun:
+    """One run of a consumer group: what it reads, and the commit once its outputs are written.
+
+    Commits are appended to the folder ``commits``; the next run resumes from the
+    highest of those and the ``consumer_offsets`` table.
+    """
+
+    def __init__(self, spark: SparkSession, tables: str, commits: str, group: str):
+        self.group, self.commits = group, commits
+        self.messages = feed._messages(spark, tables)
+        self.first = spark.read.parquet(f"{tables}/consumer_offsets.parquet")
+        stored = _stored(spark, commits)
+        self.offsets = off.latest_commits(self.first, *([] if stored is None else [stored]))
+        self.read = off.resume_from_committed(self.messages, self.offsets, group, src.DEFAULT_TOPIC)
+
+    def finish(self, quarantine: str) -> None:
+        """Keep the rejected messages that this run read, then commit."""
+        append_new(src.rejected_messages(self.read), quarantine)
+        commit = off.next_commits(self.messages, self.offsets, self.group, src.DEFAULT_TOPIC)
+        commit.write.mode("append").parquet(self.commits)
+
 
 def land_readings(spark: SparkSession, tables: str, output: str, quarantine: str) -> None:
-    """Write both topics' strict readings partitioned by event date; rejects go to ``quarantine``.
+    """Add both topics' strict readings to a table partitioned by event date; rejects go to ``quarantine``.
 
-    Dynamic partition overwrite replaces only the dates present, so a rerun over
-    the same messages adds no rows.
+    Messages already landed are left as they are, so a rerun adds no rows and a new
+    batch removes none.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    messages_df = feed._messages(spark, tables)
-    feed.land_readings_table(spark, tables).write.mode("overwrite").partitionBy("event_date").parquet(output)
-    src.rejected_messages(messages_df, topic=None).write.mode("overwrite").parquet(quarantine)
+    append_new(feed.land_readings_table(spark, tables), output, ["event_date"])
+    append_new(src.rejected_messages(feed._messages(spark, tables), topic=None), quarantine)
 
 
 def split_outputs(spark: SparkSession, tables: str, output: str) -> None:
@@ -49,25 +90,19 @@ def ingest_upsert(
     first reading's fields.  Replaying already applied messages changes nothing,
     because each id's last temperature is the same.
     """
-    offsets = spark.read.parquet(f"{tables}/consumer_offsets.parquet")
-    read = off.resume_from_committed(feed._messages(spark, tables), offsets, group, src.DEFAULT_TOPIC)
-    read.persist()
-    try:
-        src.rejected_messages(read).write.mode("append").parquet(quarantine)
-        readings = src.parse_readings(read, src.DEFAULT_TOPIC, "strict", dedup=False)
-        current = spark.read.parquet(f"{tables}/current_temps.parquet")
-        plan = stats.upsert_plan(current, readings, feed.ORDER)
-        collapsed = plan.select(
-            "id",
-            F.col("_first")["timestamp"].alias("timestamp"),
-            F.col("_first")["name"].alias("name"),
-            F.col("_last")["temperature"].alias("temperature"),
-            F.col("_first")["location"].alias("location"),
-        )
-        jdbc.upsert(collapsed, url, table, ["id"], ["temperature"])
-        off.next_commits(read, group).write.mode("append").parquet(commits)
-    finally:
-        read.unpersist()
+    run = GroupRun(spark, tables, commits, group)
+    readings = src.parse_readings(run.read, src.DEFAULT_TOPIC, "strict", dedup=False)
+    current = spark.read.parquet(f"{tables}/current_temps.parquet")
+    plan = stats.upsert_plan(current, readings, feed.ORDER)
+    collapsed = plan.select(
+        "id",
+        F.col("_first")["timestamp"].alias("timestamp"),
+        F.col("_first")["name"].alias("name"),
+        F.col("_last")["temperature"].alias("temperature"),
+        F.col("_first")["location"].alias("location"),
+    )
+    jdbc.upsert(collapsed, url, table, ["id"], ["temperature"])
+    run.finish(quarantine)
 
 
 def fan_out_readings(spark: SparkSession, tables: str, url: str, table: str, topic_folder: str) -> None:
@@ -91,41 +126,46 @@ def _publish(records, folder: str | None, servers: str | None, topic: str | None
 
 
 def publish_window_summaries(
-    spark: SparkSession, tables: str, commits: str, folder: str | None = None,
+    spark: SparkSession, tables: str, commits: str, quarantine: str, folder: str | None = None,
     servers: str | None = None, topic: str = "thermo-summaries", group: str = "win-summary-30s",
 ) -> None:
-    """30 s summaries of the group's unread readings as unkeyed records; then commit offsets.
-
-    Rejected messages go nowhere here; pass them through :func:`land_readings` to keep them.
-    """
-    offsets = spark.read.parquet(f"{tables}/consumer_offsets.parquet")
-    read = off.resume_from_committed(feed._messages(spark, tables), offsets, group, src.DEFAULT_TOPIC)
-    summaries = feed.window_summary_publish(spark, tables)
+    """30 s summaries of the group's unread readings as unkeyed records; then keep rejects and commit."""
+    run = GroupRun(spark, tables, commits, group)
+    summaries = feed.summarise_windows(run.read)
     _publish(messages.topic_records(summaries, F.col("value")), folder, servers, topic)
-    off.next_commits(read, group).write.mode("append").parquet(commits)
+    run.finish(quarantine)
 
 
 def publish_peak_readings(
-    spark: SparkSession, tables: str, commits: str, folder: str | None = None,
+    spark: SparkSession, tables: str, commits: str, quarantine: str, folder: str | None = None,
     servers: str | None = None, topic: str = "thermo-peaks", group: str = "peak-publish",
 ) -> None:
-    """After each unread reading, its sensor's hottest reading so far as a record; then commit."""
-    offsets = spark.read.parquet(f"{tables}/consumer_offsets.parquet")
-    read = off.resume_from_committed(feed._messages(spark, tables), offsets, group, src.DEFAULT_TOPIC)
-    peaks = feed.peak_reading_publish(spark, tables)
+    """After each unread reading, its sensor's hottest reading so far as a record; then keep rejects and commit."""
+    run = GroupRun(spark, tables, commits, group)
+    peaks = feed.running_peaks(run.read)
     _publish(messages.topic_records(peaks, F.col("value")), folder, servers, topic)
-    off.next_commits(read, group).write.mode("append").parquet(commits)
+    run.finish(quarantine)
 
 
 def store_window_counts(
-    spark: SparkSession, tables: str, url: str, table: str, commits: str, group: str = "count-store-10s"
+    spark: SparkSession, tables: str, url: str, table: str, commits: str, quarantine: str, group: str = "count-store-10s"
 ) -> None:
-    """Upsert per-sensor 10 s window counts keyed by (id, window_start); a replay leaves them unchanged."""
-    offsets = spark.read.parquet(f"{tables}/consumer_offsets.parquet")
-    read = off.resume_from_committed(feed._messages(spark, tables), offsets, group, src.DEFAULT_TOPIC)
-    counts = feed.window_count_store(spark, tables)
+    """Upsert per-sensor 10 s window counts keyed by (id, window_start).
+
+    A window that several runs add to is counted anew from all that the group has read,
+    so its count is whole, and a replay leaves it unchanged.
+    """
+    run = GroupRun(spark, tables, commits, group)
+    started = run.first
+    stored = _stored(spark, commits)
+    if stored is not None:
+        started = started.select(*STORE).unionByName(stored.select(*STORE))
+    started = started.groupBy("group_id", "topic", "partition").agg(F.min("committed_offset").alias("committed_offset"))
+    ever_read = off.resume_from_committed(run.messages, started, group, src.DEFAULT_TOPIC)
+    touched = feed.count_windows(run.read).select("id", "window_start")
+    counts = feed.count_windows(ever_read).join(touched, ["id", "window_start"], "left_semi")
     jdbc.upsert(counts, url, table, ["id", "window_start"], ["window_end", "count"])
-    off.next_commits(read, group).write.mode("append").parquet(commits)
+    run.finish(quarantine)
 
 
 def append_file_readings(spark: SparkSession, tables: str, url: str, table: str, quarantine: str) -> None:

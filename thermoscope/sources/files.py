@@ -33,19 +33,24 @@ def read_text_folder(spark: SparkSession, folder: str, recursive: bool = True) -
     """
     base = folder.rstrip("/") + "/"
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", recursive)
-        .text(folder)
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=recursive)
         .select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("_text"))
     )
     return lines_of_files(files, base)
 
 
 def lines_of_files(files: DataFrame, base: str) -> DataFrame:
-    """Explode (_file, _text) rows into (path, line_no, value), paths relative to ``base``."""
-    local_base = base.replace("file://", "")
-    rel = F.regexp_replace(F.regexp_replace(F.col("_file"), "^file:(//)?", ""), "^" + _escape(local_base), "")
-    return files.select(rel.alias("path"), F.posexplode(F.split(F.col("_text"), "\n", -1)).alias("pos", "value")).select(
+    """Explode (_file, _text) rows into (path, line_no, value), paths relative to ``base``.
+
+    A newline ends a line, so one at the end of a file begins no further line, and an
+    empty file has none.  Paths are as on disk, without percent-encoding.
+    """
+    local_base = "/" + base[5:].lstrip("/") if base.startswith("file:") else base
+    plain = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
+    rel = F.regexp_replace(F.regexp_replace(plain, "^file:(//)?", ""), "^" + _escape(local_base), "")
+    text = F.regexp_replace(F.col("_text"), r"\n\z", "")
+    files = files.where(F.col("_text") != "")
+    return files.select(rel.alias("path"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "value")).select(
         "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
     )
 

@@ -6,6 +6,8 @@ joined to the messages, never collected, so any number of partitions works.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,23 @@ def resume_from_committed(
     )
 
 
-def next_commits(read: DataFrame, group: str) -> DataFrame:
-    """Offsets to commit after a run's outputs are written: one past the last read offset."""
-    return read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).withColumn(
-        "group_id", F.lit(group)
-    )
+def next_commits(messages: DataFrame, offsets: DataFrame, group: str, topic: str) -> DataFrame:
+    """The group's commits after a run over ``messages``: the end of each partition of ``topic``.
+
+    A partition without a commit gets its first one, so that the next run reads what
+    arrives from now on.  No commit ever moves back.
+    """
+    own = offsets.where((F.col("group_id") == group) & (F.col("topic") == topic))
+    ends = messages.where(F.col("topic") == topic).select("topic", "partition", (F.col("offset") + 1).alias("end"))
+    both = ends.unionByName(own.select("topic", "partition", F.col("committed_offset").alias("end")))
+    return both.groupBy("topic", "partition").agg(F.max("end").alias("committed_offset")).withColumn("group_id", F.lit(group))
+
+
+def latest_commits(*stores: DataFrame) -> DataFrame:
+    """One row per group, topic and partition: its highest committed offset in any of the stores."""
+    names = ["group_id", "topic", "partition", "committed_offset"]
+    every = reduce(DataFrame.unionByName, [s.select(*names) for s in stores])
+    return every.groupBy(*names[:3]).agg(F.max("committed_offset").alias("committed_offset"))
 
 
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
