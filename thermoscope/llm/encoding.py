@@ -11,18 +11,20 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 600_000
+BLOCK_CHARS = 2_000_000
 
 
 class WordEncoder:
-    """Encodes texts exactly as the library does, running it once for each distinct word.
-
-    A byte-level BPE with its regex pre-tokenizer never joins a character to a
-    space that follows it, so a text may be cut before any space that follows a
-    non-space, and equal words have equal ids. Texts with runs of white space,
-    and all texts under another kind of definition, go to the library whole.
-    Ids are little-endian unsigned 32-bit integers. The memo holds at most
-    ``MEMO_WORDS`` words and starts anew when it is full.
+    """Encodes texts exactly as the library does, but each distinct word only once.
+
+    A byte-level BPE splits texts by a fixed pattern before it merges. No part of
+    the pattern joins a character to a space that follows it, so a text may be cut
+    before any space that follows a non-space, and equal words have equal ids. New
+    words are encoded many at a time; the sizes of the tokens in bytes tell where
+    each word ends. Texts with runs of white space or special tokens, and all texts
+    under another kind of definition, go to the library whole. Ids are little-endian
+    unsigned 32-bit integers. Over ``MEMO_WORDS`` words, the memo starts anew.
     """
 
     def __init__(self, definition: str):
@@ -31,51 +33,73 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
-        before = parts.get("pre_tokenizer") or {}
+        before, model = parts.get("pre_tokenizer") or {}, parts["model"]
         self.by_word = (
             before.get("type") == "ByteLevel"
             and before.get("use_regex", True)
             and not before.get("add_prefix_space", True)
             and not parts.get("normalizer")
-            and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in parts.get("added_tokens", []))
+            and model["type"] == "BPE"
+            and not model.get("dropout")
         )
+        self.special = [t["content"] for t in parts.get("added_tokens", [])]
+        if self.by_word:
+            self.sizes = np.zeros(1 + max(model["vocab"].values()), np.int64)
+            for token, i in model["vocab"].items():  # one character stands for each byte
+                self.sizes[i] = len(token)
         self.memo: dict[str, bytes | None] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack_ids(e.ids) for e in encoded]
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.memo) + len(words) > MEMO_WORDS:
-            self.memo = {}
-        safe = [w for w in words if w and not w[-1].isspace()]
         self.memo.update(dict.fromkeys(words))
-        self.memo.update(zip(safe, self._encode([f" {w}" for w in safe])))
+        words = [w for w in words if w and not w[-1].isspace()]
+        groups = [words[i : i + 200] for i in range(0, len(words), 200)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([f" {' '.join(g)}" for g in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            ends = np.cumsum([1 + len(w.encode("utf-8", "surrogatepass")) for w in group])
+            cuts = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()]
+            data = ids.tobytes()
+            self.memo.update(zip(group, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def _block(self, texts: list[str]) -> Iterator[bytes]:
+        split = [t.split(" ") if self.by_word and not any(s in t for s in self.special) else None for t in texts]
+        words = set()
+        for parts in split:
+            if parts:
+                words.update(parts[1:])
+        if len(self.memo) > MEMO_WORDS:
+            self.memo = {}
+        self._learn(words.difference(self.memo))
+        for text, parts in zip(texts, split):
+            if parts and not (len(parts) > 1 and parts[0][-1:].isspace()):
+                try:
+                    rest = b"".join(map(self.memo.get, parts[1:]))
+                except TypeError:  # None stands for a word that can't be encoded by itself
+                    parts = None
+            else:
+                parts = None
+            if parts:
+                yield self._whole(parts[0]) + rest
+            else:
+                yield self._whole(text)
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none, like an empty one."""
+        block, size = [], 0
         for text in texts:
-            if not text:
-                yield b""
-                continue
-            first, *words = text.split(" ") if self.by_word else (text,)
-            unseen = set(words).difference(self.memo)
-            if unseen:
-                self._learn(unseen)
-            ids = list(map(self.memo.get, words))
-            if None in ids or (words and first[-1:].isspace()):
-                yield self._encode([text])[0]
-            else:
-                yield self._encode([first])[0] + b"".join(ids)
-
-
-def pack_ids(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+            block.append(text or "")
+            size += len(block[-1])
+            if size >= BLOCK_CHARS:
+                yield from self._block(block)
+                block, size = [], 0
+        yield from self._block(block)
 
 
 def text_encoder(definition: str, end_id: int | None = None):
     """For use inside a task: a function from a list of texts to their ids, each with ``end_id`` last."""
-    encoder, end = WordEncoder(definition), b"" if end_id is None else pack_ids([end_id])
+    encoder, end = WordEncoder(definition), b"" if end_id is None else end_id.to_bytes(4, "little")
     return lambda texts: (ids + end for ids in encoder.encode_all(texts))
 
 
