@@ -22,7 +22,8 @@ UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmn
 #: the context of a text's first token, and the token that ends every text
 BEGIN, END = -1, -2
 DISCOUNTED = 5
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
+BLOCK_TEXTS = 1 << 16
 SUMS = ["n_known long", "base double", "seen double", *(f"times_{r} long" for r in range(1, DISCOUNTED + 1))]
 CONTEXT = ["total long", *(f"types_{r} long" for r in range(1, DISCOUNTED + 2)), "followed double"]
 PARTS = ["doc long", "n_tokens long", *SUMS, "context long", "unigram double", "unseen long", *CONTEXT]
@@ -46,7 +47,7 @@ def token_blocks(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Itera
         texts, start, size = batch.column("text").to_pylist(), 0, 0
         for i, text in enumerate(texts):
             size += len(text or "")
-            if size >= BLOCK_CHARS or i + 1 == len(texts):
+            if size >= BLOCK_CHARS or i + 1 - start == BLOCK_TEXTS or i + 1 == len(texts):
                 part = batch.slice(start, i + 1 - start)
                 yield *word_hashes(texts[start : i + 1]), *((part.column(c).to_pylist() if c == "key" else part.column(c).to_numpy(zero_copy_only=False)) for c in columns)
                 start, size = i + 1, 0
@@ -141,7 +142,7 @@ def score_texts(
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     counts = scratch_path(spark, "word-counts")
     known = count_words(rows.select("text", "train"), counts)
-    slots = slots or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * 2 // 3)
+    slots = slots or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     least = max(1, known["tokens"] // slots)
     tokens, vocabulary = known["tokens"], known["words"]
     unigram_discount = discounts([known[f"types_{r}"] for r in range(1, DISCOUNTED + 2)])
@@ -159,7 +160,7 @@ def score_texts(
             hot = (totals.find(distinct) > least) | (distinct == BEGIN)
             mixed = (context ^ np.where(hot[at], hashes * 31, 0)).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             slot = ((mixed >> np.uint64(32)) % np.uint64(slots)).astype(np.int64)
-            text = np.repeat(np.arange(len(lengths), dtype="<u4"), lengths)
+            text = np.repeat(np.arange(len(lengths), dtype="<u2"), lengths)
             order = np.lexsort((hashes, context, slot))
             ends = np.searchsorted(slot[order], np.arange(slots + 1))
             out = {n: [] for n in ("slot", "first", "train", "context", "word", "text", "lengths", "keys")}
@@ -175,34 +176,47 @@ def score_texts(
     def count(slot: tuple, rows: pa.Table) -> pa.Table:
         totals, data = WordCounts(counts), rows.to_pydict()
         context, word = (np.concatenate([np.frombuffer(b, np.int64) for b in data.pop(c)]) for c in ("context", "word"))
-        texts = [np.frombuffer(b, "<u4") for b in data["text"]]
-        trained = np.concatenate([np.unpackbits(np.frombuffer(b, np.uint8))[t] for b, t in zip(data["train"], texts)])
-        doc = np.concatenate([first + t.astype(np.int64) for first, t in zip(data["first"], texts)])
+        texts = [np.frombuffer(b, "<u2") for b in data["text"]]
+        flags = [np.unpackbits(np.frombuffer(b, np.uint8)) for b in data["train"]]
+        trained = np.concatenate([f[t] for f, t in zip(flags, texts)])
+        # texts are counted through the blocks here; numbers has the number of each in the whole table
+        starts = np.cumsum([0, *map(len, flags)])
+        doc = np.concatenate([t + np.int32(start) for start, t in zip(starts, texts)])
+        numbers = np.concatenate([first + np.arange(len(f)) for first, f in zip(data["first"], flags)])
         own = [(f, k, np.frombuffer(n, np.int64)) for f, k, n in zip(data["first"], data["keys"], data["lengths"]) if n]
         parts = [
             pa.table({"doc": np.arange(f, f + len(k)), "n_tokens": n, "key": pa.array(k, parts_schema.field("key").type)})
             for f, k, n in own
         ]
-        del data, texts
+        del data, texts, flags
         order = np.lexsort((word, context))
-        context, word, doc, trained = (x[order] for x in (context, word, doc, trained))
+        context = context[order]
+        word = word[order]
+        doc, trained = doc[order], trained[order]
+        del order
         new_context = np.append(True, context[1:] != context[:-1])
         new_pair = new_context | np.append(True, word[1:] != word[:-1])
-        pair, starts = np.cumsum(new_pair) - 1, np.flatnonzero(new_pair)
+        pair, starts = np.cumsum(new_pair, dtype=np.int32) - 1, np.flatnonzero(new_pair)
         seen = np.add.reduceat(trained, starts, dtype=np.int64)
+        names, owner = context[new_context], np.cumsum(new_context, dtype=np.int32) - 1
         n = totals.find(word[starts])
+        del context, word, new_context, new_pair, trained
         unigram = np.where(n > 0, unigram_discount[np.where(n <= DISCOUNTED, n, 0)] * n / (tokens + 1), unknown)
 
-        docs, at = np.unique(doc, return_inverse=True)
         times = seen[pair]
-        result = {"doc": docs}
-        result["n_known"] = np.bincount(at, (n > 0)[pair]).astype(np.int64)
-        result["base"] = np.bincount(at, np.log10((n + 1) / (tokens + vocabulary + 1))[pair])
-        names, owner = context[new_context], np.cumsum(new_context) - 1
+        present = np.bincount(doc, minlength=len(numbers)) > 0
+
+        def by_text(values: np.ndarray) -> np.ndarray:
+            return np.bincount(doc, values, len(numbers))[present]
+
+        result = {"doc": numbers[present]}
+        result["n_known"] = by_text((n > 0)[pair]).astype(np.int64)
+        result["base"] = by_text(np.log10((n + 1) / (tokens + vocabulary + 1))[pair])
         total = totals.find(np.where(names == BEGIN, END, names))
-        result["seen"] = np.bincount(at, np.where(times > 0, np.log10(np.maximum(times, 1) / (total[owner] + 1)), 0.0))
+        ratio = np.log10(np.maximum(seen, 1) / (total[owner[starts]] + 1))
+        result["seen"] = by_text(np.where(seen > 0, ratio, 0.0)[pair])
         for r in range(1, DISCOUNTED + 1):
-            result[f"times_{r}"] = np.bincount(at, times == r).astype(np.int64)
+            result[f"times_{r}"] = by_text(times == r).astype(np.int64)
         parts.append(pa.table(result))
 
         # a text's tokens by context: how many there are, and the unigrams of those not seen after it
@@ -211,7 +225,7 @@ def score_texts(
         if len(new):
             starts_new = np.flatnonzero(np.append(True, (np.diff(doc[new]) != 0) | (np.diff(owner[new]) != 0)))
             parts.append(pa.table({
-                "doc": doc[new][starts_new],
+                "doc": numbers[doc[new][starts_new]],
                 "context": names[owner[new]][starts_new],
                 "unseen": np.diff(np.append(starts_new, len(new))),
                 "unigram": np.add.reduceat(np.log10(unigram[pair[new]]), starts_new),
