@@ -131,5 +131,7 @@ def test_packing_of_odd_rows(spark, odd_documents, no_documents, definition):
     ids = token_ids("text", definition, 1)
     pieces, _ = pieces_of(packing.pack(odd_documents.withColumn("ids", ids)))
     assert set(pieces) == {r["doc_id"] for r in odd_documents.collect()}
+    whole, _ = pieces_of(packing.pack(odd_documents, ids="text", encode=lambda: text_encoder(definition, 1)))
+    assert {k: sum(r["length"] for r in v) for k, v in whole.items()} == {k: sum(r["length"] for r in v) for k, v in pieces.items()}
     assert packing.pack(no_documents.withColumn("ids", ids)).count() == 0
     assert packing.pack(spark.createDataFrame([(1, None)], "doc_id long, ids binary")).count() == 0

@@ -117,12 +117,15 @@ def pack(
     max_segments: int = 128,
     max_loss: int | None = None,
     cut: bool = True,
+    encode=None,
 ) -> DataFrame:
     """Packs every id of ``examples`` into sequences and returns one row for each piece.
 
     ``ids`` holds little-endian unsigned 32-bit integers; ``loss_tokens`` says how
     many of an example's last ids bear loss (null or not given: all). With ``cut``
-    off, only examples beyond a limit are cut, and sequences may end short.
+    off, only examples beyond a limit are cut, and sequences may end short. With
+    ``encode``, which makes a function from a list of texts to their ids inside a task,
+    ``ids`` holds texts instead.
 
     Returns ``key`` and start, length, ids, example_tokens, sequence_id and offset
     (the place in its sequence). Each task packs the rows it holds, a window at a
@@ -145,6 +148,7 @@ def pack(
         packer = Packer(*limits)
         sequence_id = TaskContext.get().partitionId() << 33
         kind = None
+        ids_of = encode() if encode else lambda ids: ids
 
         def rows_of(sequences: Iterator[list[Piece]]) -> Iterator[tuple]:
             nonlocal sequence_id
@@ -166,7 +170,8 @@ def pack(
             for at in range(0, b.num_rows, WINDOW):
                 part = b.slice(at, WINDOW)
                 done = []
-                for name, data, loss in zip(*(part.column(i).to_pylist() for i in range(3))):
+                names, values, losses = (part.column(i).to_pylist() for i in range(3))
+                for name, data, loss in zip(names, ids_of(values), losses):
                     done += rows_of(packer.add(name, data or b"", loss))
                 done += rows_of(packer.fill(last=False))
                 if done:

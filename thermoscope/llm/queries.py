@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.llm import katz, language, packing, repetition, simhash, templates, token_counts, token_files, url_filter
-from thermoscope.llm.encoding import text_encoder, token_ids
+from thermoscope.llm.encoding import text_encoder
 from thermoscope.session import scratch_path
 
 FILE_END_ID, SEQUENCE_END_ID = 2, 1
@@ -104,7 +104,7 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed(documents: DataFrame) -> DataFrame:
     definition = tokenizer_file("byte_bpe_50k.json").decode()
-    return packing.pack(documents.select("doc_id", token_ids("text", definition, SEQUENCE_END_ID).alias("ids")))
+    return packing.pack(documents, ids="text", encode=lambda: text_encoder(definition, SEQUENCE_END_ID))
 
 
 def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
