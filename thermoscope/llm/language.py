@@ -64,14 +64,11 @@ def language(text: Column | str, dictionaries: dict[str, bytes], min_margin: flo
     @F.arrow_udf(VERDICT)
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = list(dictionaries)
-        compressors = [
-            zstandard.ZstdCompressor(
-                level=LEVEL,
-                dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-                write_content_size=False,
-            )
-            for d in dictionaries.values()
-        ]
+        compressors = []
+        for d in dictionaries.values():  # tables of a size for blocks, not for streams of any length
+            fit = zstandard.ZstdCompressionParameters.from_level(LEVEL, source_size=BLOCK_BYTES, dict_size=len(d), write_content_size=False)
+            known = zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            compressors.append(zstandard.ZstdCompressor(compression_params=fit, dict_data=known))
 
         def verdict(text: str | None) -> tuple[str, float, bool]:
             if not text or not names or not LETTER.search(text):
