@@ -142,7 +142,7 @@ def score_texts(
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     counts = scratch_path(spark, "word-counts")
     known = count_words(rows.select("text", "train"), counts)
-    slots = slots or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slots = slots or 2 * max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))  # a task holds one slot at a time
     least = max(1, known["tokens"] // slots)
     tokens, vocabulary = known["tokens"], known["words"]
     unigram_discount = discounts([known[f"types_{r}"] for r in range(1, DISCOUNTED + 2)])
