@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["sensor_feed", "consumer_offsets", "current_temps", "reading_files", "text_lines", "events"]
+TABLES = ["sensor_feed", "gateway_feed", "consumer_offsets", "current_temps", "reading_files", "text_lines", "events"]
 
 
 def duck(sql: str, tables_dir: str):

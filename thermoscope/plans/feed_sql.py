@@ -22,7 +22,7 @@ def _t(x: str) -> str:
     return _TRIM.format(x=x)
 
 
-def _readings_cte(topic_filter: str, lenient: bool, source: str = "sensor_feed") -> str:
+def readings_cte(topic_filter: str, lenient: bool, source: str = "sensor_feed") -> str:
     blank = f"AND {_HAS_CONTENT.format(x='value')}" if lenient else ""
     count = "nf >= 5" if lenient else "nf = 5"
     return f"""
@@ -50,9 +50,9 @@ readings AS (
 )"""
 
 
-STRICT = _readings_cte("AND topic = 'thermo-readings'", lenient=False)
-LENIENT = _readings_cte("AND topic = 'thermo-readings'", lenient=True)
-STRICT_ALL_TOPICS = _readings_cte("", lenient=False)
+STRICT = readings_cte("AND topic = 'thermo-readings'", lenient=False)
+LENIENT = readings_cte("AND topic = 'thermo-readings'", lenient=True)
+STRICT_ALL_TOPICS = readings_cte("", lenient=False)
 ARRIVAL = 'broker_ts, "partition", "offset"'
 POSITION = 'topic, "partition", "offset"'
 FIELDS = 'id, "timestamp", name, temperature, location'
@@ -363,7 +363,7 @@ RESUME_FROM_COMMITTED_SQL = f"WITH {_resumed_cte('cur-temp-upsert')} SELECT * FR
 
 _UPSERT_READINGS = f"""
 {_resumed_cte('cur-temp-upsert')},
-{_readings_cte("AND topic = 'thermo-readings'", lenient=False, source='resumed')},
+{readings_cte("AND topic = 'thermo-readings'", lenient=False, source='resumed')},
 per_id AS (
   SELECT id, first("timestamp" ORDER BY {ARRIVAL}) AS ts0, first(name ORDER BY {ARRIVAL}) AS name0,
          first(location ORDER BY {ARRIVAL}) AS loc0, last(temperature ORDER BY {ARRIVAL}) AS t1, count(*) AS readings
@@ -387,7 +387,7 @@ FROM per_id p LEFT JOIN current_temps c ON c.id = p.id
 
 WINDOW_COUNT_STORE_SQL = f"""
 WITH {_resumed_cte('count-store-10s')},
-{_readings_cte("AND topic = 'thermo-readings'", lenient=False, source='resumed')},
+{readings_cte("AND topic = 'thermo-readings'", lenient=False, source='resumed')},
 s AS (SELECT id, epoch_us(broker_ts) - {_fmod('epoch_us(broker_ts)', 10_000_000)} AS ws FROM readings)
 SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end, count(*) AS count
 FROM s GROUP BY id, ws
