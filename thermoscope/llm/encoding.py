@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ class WordEncoder:
     words are encoded many at a time; the sizes of the tokens in bytes tell where
     each word ends. Texts with runs of white space or special tokens, and all texts
     under another kind of definition, go to the library whole. Ids are little-endian
-    unsigned 32-bit integers. Over ``MEMO_WORDS`` words, the memo starts anew.
+    unsigned 32-bit integers. The memo holds about ``MEMO_WORDS`` words and drops
+    those that were not seen for the longest time.
     """
 
     def __init__(self, definition: str):
@@ -48,42 +50,59 @@ class WordEncoder:
             for token, i in model["vocab"].items():  # one character stands for each byte
                 self.sizes[i] = len(token)
         self.memo: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         self.memo.update(dict.fromkeys(words))
         words = [w for w in words if w and not w[-1].isspace()]
         groups = [words[i : i + 200] for i in range(0, len(words), 200)]
         for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([f" {' '.join(g)}" for g in groups], add_special_tokens=False)):
             ids = np.array(encoded.ids, "<u4")
-            ends = np.cumsum([1 + len(w.encode("utf-8", "surrogatepass")) for w in group])
+            ends = np.cumsum([1 + len(w.encode()) for w in group])
             cuts = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()]
             data = ids.tobytes()
             self.memo.update(zip(group, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
 
+    def _ids_of(self, words: list[str]) -> list[bytes | None]:
+        """The ids of each word after a space; None for a word that can't be encoded by itself."""
+        if len(self.memo) > MEMO_WORDS // 2:
+            self.older, self.memo = self.memo, {}
+        new = [w for w in words if w not in self.memo]
+        self.memo.update((w, self.older[w]) for w in new if w in self.older)
+        self._learn([w for w in new if w not in self.older])
+        return list(map(self.memo.get, words))
+
     def _block(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.split(" ") if self.by_word and not any(s in t for s in self.special) else None for t in texts]
-        words = set()
-        for parts in split:
-            if parts:
-                words.update(parts[1:])
-        if len(self.memo) > MEMO_WORDS:
-            self.memo = {}
-        self._learn(words.difference(self.memo))
-        for text, parts in zip(texts, split):
-            if parts and not (len(parts) > 1 and parts[0][-1:].isspace()):
-                try:
-                    rest = b"".join(map(self.memo.get, parts[1:]))
-                except TypeError:  # None stands for a word that can't be encoded by itself
-                    parts = None
-            else:
-                parts = None
-            if parts:
-                yield self._whole(parts[0]) + rest
-            else:
-                yield self._whole(text)
+        if not self.by_word:
+            yield from map(self._whole, texts)
+            return
+        special = [any(s in t for s in self.special) for t in texts]
+        split = pc.split_pattern(pa.array(["" if s else t for s, t in zip(special, texts)], pa.large_string()), " ")
+        cuts = split.offsets.to_numpy()
+        words = split.flatten().dictionary_encode()
+        found = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        firsts = [t.partition(" ")[0] for t in texts]
+        whole = [s or first[-1:].isspace() for s, first in zip(special, firsts)]
+        # each text's first word has no space before it, so it counts as a word of its own
+        word = words.indices.to_numpy().astype(np.int64)
+        word[cuts[:-1]] = len(found) + np.arange(len(texts))
+        apart = np.array([ids is None for ids in found] + whole)
+        found = [ids or b"" for ids in found] + [b"" if w else self._whole(first) for first, w in zip(firsts, whole)]
+        pool = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        apart = np.logical_or.reduceat(apart[word], cuts[:-1])
+        for at in range(len(texts)):
+            if apart[at]:
+                yield self._whole(texts[at])
+                continue
+            own = word[cuts[at] : cuts[at + 1]]
+            length = sizes[own]
+            shift = starts[own] - np.cumsum(length) + length
+            yield pool[np.repeat(shift, length) + np.arange(length.sum())].tobytes()
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none, like an empty one."""
@@ -94,7 +113,8 @@ class WordEncoder:
             if size >= BLOCK_CHARS:
                 yield from self._block(block)
                 block, size = [], 0
-        yield from self._block(block)
+        if block:
+            yield from self._block(block)
 
 
 def text_encoder(definition: str, end_id: int | None = None):
