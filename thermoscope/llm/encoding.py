@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MEMO_WORDS = 400_000
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 8_000_000
 
 
 class WordEncoder:
@@ -57,14 +58,20 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         self.memo.update(dict.fromkeys(words))
-        words = [w for w in words if w and not w[-1].isspace()]
-        groups = [words[i : i + 200] for i in range(0, len(words), 200)]
+        # punctuation after a letter or digit always starts a token, so it is encoded apart
+        stems = {w: w.rstrip(punctuation) for w in words if w and not w[-1].isspace()}
+        stems = {w: stem if stem[-1:].isalnum() else w for w, stem in stems.items()}
+        new = [w for w in dict.fromkeys(stems.values()) if self.memo.get(w) is None]
+        groups = [new[i : i + 200] for i in range(0, len(new), 200)]
         for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([f" {' '.join(g)}" for g in groups], add_special_tokens=False)):
             ids = np.array(encoded.ids, "<u4")
             ends = np.cumsum([1 + len(w.encode()) for w in group])
             cuts = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()]
             data = ids.tobytes()
             self.memo.update(zip(group, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+        ends = {w: w[len(stem) :] for w, stem in stems.items() if len(stem) < len(w)}
+        marks = {end: self._whole(end) for end in set(ends.values())}
+        self.memo.update((w, self.memo[stems[w]] + marks[end]) for w, end in ends.items())
 
     def _ids_of(self, words: list[str]) -> list[bytes | None]:
         """The ids of each word after a space; None for a word that can't be encoded by itself."""
