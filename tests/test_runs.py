@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from thermoscope.operators import routing
 from thermoscope.plans import feed, runs
 from thermoscope.sinks import jdbc
 from thermoscope.sources import offsets
@@ -123,3 +124,33 @@ def test_alert_diversion_and_late_outputs(spark, data_dir):
     late = spark.read.parquet(f"{run}/late").count()
     counted = spark.read.parquet(f"{run}/windows").agg(F.sum("readings")).first()[0]
     assert late + counted == feed.parse_feed_strict(spark, tables).count()
+
+
+def test_fan_out_reaches_table_and_topic(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    run = tempfile.mkdtemp(prefix="fanout-")
+    url = f"jdbc:derby:{run}/db;create=true"
+    runs.fan_out_readings(spark, tables, url, "READINGS", folder=f"{run}/topic")
+    readings = feed.strict(spark, tables)
+    columns = [*feed.POSITION, "id", "timestamp", "temperature"]
+    stored = spark.read.jdbc(url, "READINGS").select(columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, jdbc.storable(readings.select(columns)).collect()))
+    sent = [r.value for r in spark.read.json(f"{run}/topic").collect()]
+    want = readings.select(routing.render_record(readings).alias("value")).collect()
+    assert sorted(sent) == sorted(r.value for r in want) and sent
+
+
+def test_long_keys_and_numbers_that_no_database_holds(spark):
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='upsert-')}/db;create=true"
+    rows = [("k" * 3000, 1.0), ("nan", float("nan")), ("inf", float("-inf"))]
+    start = spark.createDataFrame(rows, "id string, t double")
+    jdbc.append(start, url, "T", keys=["id"])
+    jdbc.upsert(spark.createDataFrame([("k" * 3000, 2.0), ("new", 3.0)], start.schema), url, "T", ["id"], ["t"])
+    assert {tuple(r) for r in spark.read.jdbc(url, "T").collect()} == {("k" * 3000, 2.0), ("nan", None), ("inf", None), ("new", 3.0)}
+
+
+def test_mysql_updates_known_keys_and_inserts_the_rest():
+    assert jdbc.mysql_statements("T", "S", ["id"], ["t"], ["id", "t"]) == [
+        "UPDATE T t JOIN S s ON t.`id` = s.`id` SET t.`t` = s.`t`",
+        "INSERT INTO T (`id`, `t`) SELECT s.`id`, s.`t` FROM S s LEFT JOIN T t ON t.`id` = s.`id` WHERE t.`id` IS NULL",
+    ]

@@ -105,17 +105,6 @@ def ingest_upsert(
     run.finish(quarantine)
 
 
-def fan_out_readings(spark: SparkSession, tables: str, url: str, table: str, topic_folder: str) -> None:
-    """One read of the strict readings to an append-only table and to a topic of text records."""
-    readings = feed.strict(spark, tables)
-    readings.persist()
-    try:
-        jdbc.append(readings.select(*feed.POSITION, *feed.FIELDS), url, table, keys=["id"])
-        messages.publish_files(messages.topic_records(readings, routing.render_record(readings)), topic_folder)
-    finally:
-        readings.unpersist()
-
-
 def _publish(records, folder: str | None, servers: str | None, topic: str | None) -> None:
     if servers:
         messages.publish(records, servers, topic)
@@ -125,6 +114,20 @@ def _publish(records, folder: str | None, servers: str | None, topic: str | None
         raise ValueError("give a Kafka bootstrap address or a folder for the records")
 
 
+def fan_out_readings(
+    spark: SparkSession, tables: str, url: str, table: str, folder: str | None = None,
+    servers: str | None = None, topic: str = "thermo-records",
+) -> None:
+    """One read of the strict readings to an append-only table and to a topic of text records."""
+    readings = feed.strict(spark, tables)
+    readings.persist()
+    try:
+        jdbc.append(readings.select(*feed.POSITION, *feed.FIELDS), url, table, keys=["id"])
+        _publish(messages.topic_records(readings, routing.render_record(readings)), folder, servers, topic)
+    finally:
+        readings.unpersist()
+
+
 def publish_window_summaries(
     spark: SparkSession, tables: str, commits: str, quarantine: str, folder: str | None = None,
     servers: str | None = None, topic: str = "thermo-summaries", group: str = "win-summary-30s",
@@ -193,15 +196,18 @@ def index_file_readings(spark: SparkSession, tables: str, client_factory, batch_
     messages.deliver(messages.search_documents(docs, feed.FIELDS), client_factory, batch_size)
 
 
-def divert_fever_alerts(spark: SparkSession, tables: str, main_folder: str, alert_folder: str) -> None:
+def divert_fever_alerts(
+    spark: SparkSession, tables: str, main_folder: str | None = None, alert_folder: str | None = None,
+    servers: str | None = None, main_topic: str = "thermo-records", alert_topic: str = "thermo-alerts",
+) -> None:
     """From one read: normal readings as text records, fever readings as alerts keyed by name."""
     routed = feed.fever_alert_diversion(spark, tables)
     routed.persist()
     try:
         normal = routed.where(F.col("route") == "normal")
         alerts = routed.where(F.col("route") == "alert")
-        messages.publish_files(messages.topic_records(normal, F.col("value")), main_folder)
-        messages.publish_files(messages.topic_records(alerts, F.col("value"), F.col("msg_key")), alert_folder)
+        _publish(messages.topic_records(normal, F.col("value")), main_folder, servers, main_topic)
+        _publish(messages.topic_records(alerts, F.col("value"), F.col("msg_key")), alert_folder, servers, alert_topic)
     finally:
         routed.unpersist()
 
