@@ -92,6 +92,26 @@ def test_benchmark_leaks(spark, text, found, changed):
     assert [(r["doc_id"], r["item_id"], r["reparameterised"]) for r in rows] == ([(7, 1, changed)] if found else [])
 
 
+LONG_ITEM = (
+    "A courier leaves the old harbour with 14 parcels for shops along the river and drops two at each stop until he comes "
+    "to Paris where a clerk takes half of what is left so how many parcels remain in the van"
+)
+
+
+@pytest.mark.parametrize("text, changed", [
+    (LONG_ITEM.replace("Paris", "New York"), True),
+    (LONG_ITEM.replace("each stop", "each single stop"), False),
+    (LONG_ITEM.replace("at each stop", "at stop"), False),
+    (" ".join(LONG_ITEM.split()[:30]), False),
+])
+def test_leaks_with_edits_and_of_passages(spark, text, changed):
+    """Inserted, dropped and doubled words, and a passage of under half of an item, whose rest is made up."""
+    rest = " ".join(f"rest{i}" for i in range(60)) if len(text.split()) == 30 else ""
+    documents = spark.createDataFrame([(7, f"some words before {text} and some after")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, f"{LONG_ITEM} {rest}")], "item_id long, text string")
+    assert [r["reparameterised"] for r in templates.benchmark_leaks(documents, benchmark).collect()] == [changed]
+
+
 def test_leaks_of_empty_tables(spark, odd_documents, no_documents):
     benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     assert templates.benchmark_leaks(no_documents, benchmark).count() == 0

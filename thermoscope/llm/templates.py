@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +72,8 @@ def template_windows(
 ) -> DataFrame:
     """All windows of ``words`` template words with at least ``min_literals`` literal ones.
 
-    Returns key, place, template (a hash), slots (the words in slots) and n_windows,
-    the number of such windows in the text. ``only``, a bit for each template hash by
+    Returns key, place, template (a hash), slots (the words of the window, null for
+    literal ones) and n_windows, the number of such windows in the text. ``only``, a bit for each template hash by
     its lowest bits, leaves out windows whose bit is not set.
     """
     rows = texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -98,7 +101,7 @@ def template_windows(
                     hits = good & ((only[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
                 total = int(good.sum())
                 for i in np.flatnonzero(hits).tolist():
-                    slots = [split[i + int(j)].strip(EDGES) for j in np.flatnonzero(slot[i : i + words])]
+                    slots = [split[j].strip(EDGES) if slot[j] else None for j in range(i, i + words)]
                     found.append((name, i, int(hashes[i].view(np.int64)), slots, total))
             if found:
                 types = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64()]
@@ -120,6 +123,93 @@ def template_filter(windows: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
+@dataclass
+class Passage:
+    """Words of an item, from ``start`` to before ``end``, that a document has without a gap ``shift`` words further on."""
+
+    start: int
+    end: int
+    shift: int
+    places: list[int]
+    values: dict[int, tuple[str, str]]  # by word of the item: its slot there and in the document
+
+    def beside(self, other: Passage) -> bool:
+        """Whether both come in the same order in the item and in the document."""
+        moved = self.shift - other.shift
+        ahead = (self.start - other.start, self.end - other.end, self.start - other.start + moved, self.end - other.end + moved)
+        return min(ahead) > 0 or max(ahead) < 0
+
+    def agree(self, known: dict[str, str]) -> dict[str, str] | None:
+        """``known`` values with those of this passage, or None if they contradict each other.
+
+        The outermost words don't count: where "Paris" became "New York", one passage
+        ends with "New" and the next begins with "York".
+        """
+        known = dict(known)
+        for at, (old, new) in self.values.items():
+            if self.start < at < self.end - 1 and known.setdefault(old, new) != new:
+                return None
+        return known
+
+    def longest_run(self, words: int) -> tuple[int, bool]:
+        """(windows of the longest part without a contradiction, whether a slot has another value in it)."""
+        begin, best, last = self.start, (0, False), defaultdict(dict)
+        for at, (old, new) in [*sorted(self.values.items()), (self.end, ("", ""))]:
+            clash = max((i for value, i in last[old].items() if value != new), default=-1)
+            if at == self.end or clash >= begin:
+                size = bisect_right(self.places, at - words) - bisect_left(self.places, begin)
+                if size > best[0]:
+                    best = size, any(a != b for i, (a, b) in self.values.items() if begin <= i < at)
+                begin = max(begin, clash + 1)
+            last[old][new] = at
+        return best
+
+
+def passages(matches: list[dict], words: int) -> list[Passage]:
+    """The passages that matched windows make up, by shift."""
+    found: list[Passage] = []
+    for m in sorted(matches, key=lambda m: (m["place"] - m["item_place"], m["item_place"])):
+        start, shift = m["item_place"], m["place"] - m["item_place"]
+        if not found or found[-1].shift != shift or found[-1].end < start:
+            found.append(Passage(start, start, shift, [], {}))
+        last = found[-1]
+        last.end = start + words
+        if last.places[-1:] != [start]:
+            last.places.append(start)
+        pairs = enumerate(zip(m["item_slots"], m["slots"]), start)
+        last.values.update((i, pair) for i, pair in pairs if pair[0] is not None)
+    return found
+
+
+def leak(matches: list[dict], item_windows: int, words: int, min_share: float, min_run: int) -> tuple[int, bool] | None:
+    """(matched windows, whether a slot has another value) of an item in a document, or None if it isn't there.
+
+    Each passage, the longest first, is joined by those that lie beside it and agree
+    with it. Inserted and dropped words may shift them by a quarter of the item.
+    """
+    parts = passages(matches, words)
+    shifts = [p.shift for p in parts]
+    reach = max(words, item_windows // 4)
+    size = lambda i: -len(parts[i].places)
+    joined: set[int] = set()
+    found = [run for p in parts if len(p.places) >= min_run and (run := p.longest_run(words))[0] >= min_run]
+    for i in sorted(range(len(parts)), key=size):
+        known = None if i in joined else parts[i].agree({})
+        if known is None:
+            continue
+        chain = [parts[i]]
+        near = range(bisect_left(shifts, shifts[i] - reach), bisect_right(shifts, shifts[i] + reach))
+        for j in sorted(near, key=size):
+            if all(parts[j].beside(p) for p in chain) and (more := parts[j].agree(known)) is not None:
+                known = more
+                chain.append(parts[j])
+                joined.add(j)
+        matched = len({place for p in chain for place in p.places})
+        if matched >= min_share * item_windows:
+            found.append((matched, any(a != b for p in chain for a, b in p.values.values())))
+    return (max(n for n, _ in found), all(changed for _, changed in found)) if found else None
+
+
 def benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -130,14 +220,16 @@ def benchmark_leaks(
     words: int = 8,
     min_literals: int = 5,
     min_share: float = 0.5,
+    min_run: int = 20,
     filter_bits: int = 24,
 ) -> DataFrame:
     """Benchmark items that documents contain, word for word or with other numbers, names and units.
 
-    Windows of ``words`` template words are joined by hash. Matches that lie at one
-    distance between document and item belong together; they count if they are at
-    least ``min_share`` of the item's windows and if the slots are consistent: the
-    document has one and the same value wherever the item has a given one.
+    Windows of ``words`` template words are joined by hash. Matches that follow each
+    other in document and item belong together, also across inserted, dropped and
+    changed words. They count if they are at least ``min_share`` of the item's windows,
+    or ``min_run`` windows without a gap, and if the slots are consistent: the document
+    has one and the same value wherever the item has a given one.
 
     Returns a row for each document and item: ``key``, ``item``, matched_windows,
     item_windows and reparameterised (whether a slot has another value). Null texts
@@ -147,26 +239,33 @@ def benchmark_leaks(
     """
     items = template_windows(benchmark, item, item_text, words, min_literals)
     known = template_filter(items, filter_bits)
-    found = template_windows(documents, key, text, words, min_literals, known)
+    # texts that share a key are told apart by their hash
+    texts = documents.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")).alias("key"), F.col(text).alias("text"))
+    found = template_windows(texts, "key", "text", words, min_literals, known)
     items = items.distinct().toDF("item", "item_place", "template", "item_slots", "item_windows")
-    values = F.transform(F.arrays_zip("item_slots", "slots"), lambda s: F.struct(s["item_slots"].alias("item"), s["slots"].alias("text")))
-    matches = (
+
+    @F.arrow_udf("matched_windows long, reparameterised boolean")
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for matches, sizes in batches:
+            verdicts = [leak(m, n, words, min_share, min_run) or (None, None) for m, n in zip(matches.to_pylist(), sizes.to_pylist())]
+            matched, changed = zip(*verdicts) if verdicts else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(matched, pa.int64()), pa.array(changed, pa.bool_())], ["matched_windows", "reparameterised"])
+
+    pairs = (
         found.drop("n_windows").join(items, "template")
-        .groupBy("key", "item", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(
-            F.count_distinct("item_place").alias("matched_windows"),
-            F.max("item_windows").alias("item_windows"),
-            F.array_distinct(F.flatten(F.collect_set(values))).alias("values"),
-        )
+        .groupBy("key", "item")
+        .agg(F.collect_set(F.struct("place", "item_place", "slots", "item_slots")).alias("matches"), F.max("item_windows").alias("item_windows"))
     )
-    consistent = F.size("values") == F.size(F.array_distinct(F.col("values.item")))
+    enough = F.least(min_share * F.col("item_windows"), F.lit(float(min_run)))
+    pairs = pairs.where(F.size(F.array_distinct(F.col("matches.item_place"))) >= enough)
     return (
-        matches.where(consistent & (F.col("matched_windows") >= min_share * F.col("item_windows")))
-        .groupBy("key", "item")
+        pairs.select("key.id", "item", "item_windows", judge("matches", "item_windows").alias("leak"))
+        .where(F.col("leak.matched_windows").isNotNull())
+        .groupBy("id", "item")
         .agg(
-            F.max("matched_windows").alias("matched_windows"),
+            F.max("leak.matched_windows").alias("matched_windows"),
             F.max("item_windows").alias("item_windows"),
-            F.min(F.exists("values", lambda v: v["item"] != v["text"])).alias("reparameterised"),
+            F.min("leak.reparameterised").alias("reparameterised"),
         )
-        .withColumnsRenamed({"key": key, "item": item})
+        .withColumnsRenamed({"id": key, "item": item})
     )
