@@ -112,6 +112,22 @@ def test_leaks_with_edits_and_of_passages(spark, text, changed):
     assert [r["reparameterised"] for r in templates.benchmark_leaks(documents, benchmark).collect()] == [changed]
 
 
+APPLES = "Tom has 5 apples. Anna has 7 apples. Tom gives 2 to Anna. How many apples does Anna have now?"
+
+
+@pytest.mark.parametrize("text, changed", [
+    (APPLES, False),
+    (APPLES.replace("Tom", "Boris").replace("Anna", "Clara"), True),
+    (APPLES.replace("Tom", "Boris").replace("Anna", "Clara").replace("7", "9"), True),
+    ("Pears cost more. " + APPLES.replace("Tom", "The boy", 1), None),
+])
+def test_leaks_with_names_that_begin_sentences(spark, text, changed):
+    documents = spark.createDataFrame([(7, f"Some words first. {text} And some more.")], "doc_id long, text string")
+    rows = templates.benchmark_leaks(documents, spark.createDataFrame([(1, APPLES)], "item_id long, text string")).collect()
+    assert len(rows) == 1 and rows[0]["matched_windows"] <= rows[0]["item_windows"]
+    assert changed is None or rows[0]["reparameterised"] == changed
+
+
 def test_leaks_of_empty_tables(spark, odd_documents, no_documents):
     benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     assert templates.benchmark_leaks(no_documents, benchmark).count() == 0

@@ -24,7 +24,7 @@ UNITS = frozenset(
 EDGES = "\"'()[]{}<>.,;:!?*«»“”‘’"
 SLOTS = {"number": 1, "unit": 2, "name": 3}
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-WINDOW = "key {key}, place long, template long, slots array<string>, n_windows long"
+WINDOW = "key {key}, place long, template long, slots array<string>, n_windows long, opening boolean"
 
 
 class Template:
@@ -49,8 +49,8 @@ class Template:
         self.memo[word] = i
         return i
 
-    def codes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(template code of each word, whether it is a slot).
+    def codes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(template code of each word, whether it is a slot, whether it may be a name that begins a sentence).
 
         Numbers are slots, so are units right after a number, and names: words with a
         capital that do not begin a sentence.
@@ -60,11 +60,21 @@ class Template:
         at = np.array([self.memo[w] if w in self.memo else self._learn(w) for w in words], np.int64)
         number, code = self.number[at], self.code[at]
         after = np.append(False, number[:-1])
-        name = self.capital[at] & ~np.append(True, self.stop[at][:-1])
+        first = np.append(True, self.stop[at][:-1])
+        name, opening = self.capital[at] & ~first, self.capital[at] & first
         unit = self.unit[at] & after
         slot = number | unit | name
         code[name], code[unit], code[number] = SLOTS["name"], SLOTS["unit"], SLOTS["number"]
-        return code, slot
+        return code, slot, opening & ~slot
+
+
+def window_hashes(code: np.ndarray, words: int) -> np.ndarray:
+    n = len(code) - words + 1
+    hashes = np.zeros(n, np.uint64)
+    for i in range(words):
+        hashes = (hashes ^ code[i : i + n]) * FACTOR
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
 
 
 def template_windows(
@@ -72,8 +82,13 @@ def template_windows(
 ) -> DataFrame:
     """All windows of ``words`` template words with at least ``min_literals`` literal ones.
 
+    A capital at the start of a sentence may belong to a name or not. Windows with one
+    have two templates: with these words as literals, and with them as names if
+    ``min_literals`` - 1 literals are left.
+
     Returns key, place, template (a hash), slots (the words of the window, null for
-    literal ones) and n_windows, the number of such windows in the text. ``only``, a bit for each template hash by
+    literal ones), n_windows, the number of such places in the text, and opening,
+    whether words that begin sentences are taken as names. ``only``, a bit for each template hash by
     its lowest bits, leaves out windows whose bit is not set.
     """
     rows = texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -87,26 +102,28 @@ def template_windows(
                 split = (text or "").split()
                 if len(split) < words:
                     continue
-                code, slot = template.codes(split)
-                n = len(split) - words + 1
-                hashes = np.zeros(n, np.uint64)
-                for i in range(words):
-                    hashes = (hashes ^ code[i : i + n]) * FACTOR
-                    hashes ^= hashes >> np.uint64(32)
+                code, slot, opening = template.codes(split)
                 literals = np.cumsum(np.append(0, ~slot))
                 good = literals[words:] - literals[:-words] >= min_literals
-                hits = good
-                if only is not None:
-                    bit = hashes & np.uint64(8 * len(only) - 1)
-                    hits = good & ((only[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
                 total = int(good.sum())
-                for i in np.flatnonzero(hits).tolist():
-                    slots = [split[j].strip(EDGES) if slot[j] else None for j in range(i, i + words)]
-                    found.append((name, i, int(hashes[i].view(np.int64)), slots, total))
+                forms = [(code, slot, good)]
+                if opening.any():
+                    begins = np.cumsum(np.append(0, opening))
+                    names = begins[words:] - begins[:-words]
+                    left = literals[words:] - literals[:-words] - names
+                    forms.append((np.where(opening, np.uint64(SLOTS["name"]), code), slot | opening, good & (names > 0) & (left >= min_literals - 1)))
+                for form, (code, slot, hits) in enumerate(forms):
+                    hashes = window_hashes(code, words)
+                    if only is not None:
+                        bit = hashes & np.uint64(8 * len(only) - 1)
+                        hits = hits & ((only[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+                    for i in np.flatnonzero(hits).tolist():
+                        slots = [split[j].strip(EDGES) if slot[j] else None for j in range(i, i + words)]
+                        found.append((name, i, int(hashes[i].view(np.int64)), slots, total, form > 0))
             if found:
-                types = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64()]
+                types = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64(), pa.bool_()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*found), types)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "place", "template", "slots", "n_windows"])
+                yield pa.RecordBatch.from_arrays(columns, ["key", "place", "template", "slots", "n_windows", "opening"])
 
     return rows.mapInArrow(run, schema)
 
@@ -242,19 +259,24 @@ def benchmark_leaks(
     # texts that share a key are told apart by their hash
     texts = documents.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")).alias("key"), F.col(text).alias("text"))
     found = template_windows(texts, "key", "text", words, min_literals, known)
-    items = items.distinct().toDF("item", "item_place", "template", "item_slots", "item_windows")
+    items = items.distinct().toDF("item", "item_place", "template", "item_slots", "item_windows", "item_opening")
+
+    def verdict(matches: list[dict], size: int) -> tuple[int, bool] | None:
+        # another word at the start of a sentence, as "A" for "The", must not pass for a name that contradicts others
+        plain = [m for m in matches if not m["opening"]]
+        return leak(matches, size, words, min_share, min_run) or leak(plain, size, words, min_share, min_run)
 
     @F.arrow_udf("matched_windows long, reparameterised boolean")
     def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for matches, sizes in batches:
-            verdicts = [leak(m, n, words, min_share, min_run) or (None, None) for m, n in zip(matches.to_pylist(), sizes.to_pylist())]
+            verdicts = [verdict(m, n) or (None, None) for m, n in zip(matches.to_pylist(), sizes.to_pylist())]
             matched, changed = zip(*verdicts) if verdicts else ((), ())
             yield pa.StructArray.from_arrays([pa.array(matched, pa.int64()), pa.array(changed, pa.bool_())], ["matched_windows", "reparameterised"])
 
     pairs = (
         found.drop("n_windows").join(items, "template")
         .groupBy("key", "item")
-        .agg(F.collect_set(F.struct("place", "item_place", "slots", "item_slots")).alias("matches"), F.max("item_windows").alias("item_windows"))
+        .agg(F.collect_set(F.struct("place", "item_place", "slots", "item_slots", (F.col("opening") | F.col("item_opening")).alias("opening"))).alias("matches"), F.max("item_windows").alias("item_windows"))
     )
     enough = F.least(min_share * F.col("item_windows"), F.lit(float(min_run)))
     pairs = pairs.where(F.size(F.array_distinct(F.col("matches.item_place"))) >= enough)
