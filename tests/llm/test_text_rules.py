@@ -34,6 +34,15 @@ def test_language_of_held_out_texts(spark, odd_documents):
         assert not (no_letter and r["f"]["accepted"])
 
 
+def test_dictionaries_of_copied_texts_and_many_languages(spark):
+    """Copies don't thin out the samples, and rare languages are learned too."""
+    copied = spark.range(200_000).select(F.concat(F.lit("text "), F.col("id") % 100).alias("text"), F.lit("aa").alias("lang"))
+    rare = spark.range(250).select(F.lit("word").alias("text"), F.concat(F.lit("rare"), "id").alias("lang"))
+    learned = language.learn_dictionaries(copied.union(rare))
+    assert len(learned) == 251
+    assert len(set(learned["aa"].split(b"\n"))) == 60
+
+
 def test_language_without_labels(spark, odd_documents, no_documents):
     assert language.learn_dictionaries(no_documents) == {}
     assert {r[0]["lang"] for r in odd_documents.select(language.language("text", {})).collect()} == {"und"}

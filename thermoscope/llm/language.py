@@ -23,23 +23,23 @@ def learn_dictionaries(
     lang: str = "lang",
     max_texts: int = 60,
     max_chars: int = 1000,
-    max_languages: int = 200,
 ) -> dict[str, bytes]:
     """A dictionary of sample text for each language, the most common language first.
 
     It takes the first ``max_chars`` characters of at most ``max_texts`` distinct
-    texts of each of the ``max_languages`` most common languages, so its size has a
-    bound. Texts are chosen by their hash: copies count once, and a run over the same
-    rows learns the same. Rows with a null language or a text without a letter are
-    left out; with none left the result is empty.
+    texts of each language, so the size of a dictionary has a bound. Texts are chosen
+    by their hash: copies count once, and a run over the same rows learns the same.
+    Rows with a null language or a text without a letter are left out; with none left
+    the result is empty.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("distinct"))
+    counts = counts.orderBy(F.desc("n"), "lang").collect()
     if not counts:
         return {}
-    # about eight times the texts that are needed, before any of them is shuffled
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, 8 * max_texts / r["count"]))))
+    # about eight times the distinct texts that are needed, before any of them is shuffled
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, 8 * max_texts / r["distinct"]))))
     order = F.xxhash64("text")
     some = rows.where(F.pmod(order, F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     some = some.groupBy("lang", order.alias("order")).agg(F.min(F.substring("text", 1, max_chars)).alias("text"))
