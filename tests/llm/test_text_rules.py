@@ -204,6 +204,34 @@ def test_licences_come_from_the_nearest_directory(spark, odd_documents, no_docum
     assert licenses.file_licenses(no_documents.withColumn("path", F.lit("x")), "doc_id").count() == 0
 
 
+GPL_HEADER = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful."""
+
+
+def test_licences_by_header_tag_and_whole_text(spark):
+    whole = licenses.licence_texts()
+    affero = whole["GPL-3.0"].replace("13. Use with the GNU Affero General Public License.", licenses.AFFERO)
+    files = [
+        (GPL_HEADER.format(2), "GPL-2.0"),
+        (GPL_HEADER.format(3), "GPL-3.0"),
+        (GPL_HEADER.format(3).replace("GNU General", "GNU Affero General"), "AGPL-3.0"),
+        (GPL_HEADER.format("2.1").replace("GNU General", "GNU Lesser General").replace("program", "library"), "LGPL-2.1"),
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later OR MIT */", "GPL-2.0 OR MIT"),
+        ("MIT License\n\nCopyright (c) 2020 Some One\n\n" + whole["MIT"].replace("\n", " "), "MIT"),
+        ("print(1)\n# " + whole["BSD-2-Clause"].replace("\n", "\n# ") + "\nprint(2)", "BSD-2-Clause"),
+        (whole["BSD-3-Clause"].replace("the copyright holder", "Some One"), "BSD-3-Clause"),
+        (affero, "AGPL-3.0"),
+        *((text, name) for name, text in whole.items()),
+    ]
+    rows = spark.createDataFrame(files, "text string, expected string")
+    assert [r for r in rows.select("expected", licenses.notice("text")["license"].alias("found")).collect() if r[0] != r[1]] == []
+
+
 def test_cues_leave_out_no_notice():
     known = licenses.Notices(licenses.NOTICES, 0.7)
     plain = licenses.Notices(licenses.NOTICES, 0.7)

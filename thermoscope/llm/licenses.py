@@ -1,9 +1,10 @@
-"""Licences of files: TF-IDF cosine to known notices, then inheritance from the nearest directory."""
+"""Licences of files: SPDX tags, whole licence texts and TF-IDF cosine to known notices, then inheritance from the nearest directory."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,65 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
 ]
+#: what the Affero licence adds to the terms that it shares with GPL-3.0
+AFFERO = (
+    "Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this License, "
+    "if you modify the Program, your modified version must prominently offer all users interacting with it remotely through a "
+    "computer network (if your version supports such interaction) an opportunity to receive the Corresponding Source of your "
+    "version by providing access to the Corresponding Source from a network server at no charge, through some standard or "
+    "customary means of facilitating copying of software."
+)
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying)([-._].*)?$"
 
 
+def licence_texts() -> dict[str, str]:
+    """The whole texts of common licences."""
+    texts = {f.stem: f.read_text() for f in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+    return texts | {"AGPL-3.0": f"{texts['GPL-3.0']} {AFFERO}"}
+
+
+def triples(text: str) -> set[tuple[str, str, str]]:
+    words = re.findall(r"[a-z]{2,}", text.lower())
+    return set(zip(words, words[1:], words[2:]))
+
+
+class Texts:
+    """Finds whole licence texts, also inside longer files, by the share of their word triples."""
+
+    def __init__(self, texts: dict[str, str], min_share: float = 0.8):
+        self.triples = {name: triples(text) for name, text in texts.items()}
+        self.min_share = min_share
+
+    def best(self, text: str | None) -> tuple[str | None, float]:
+        """The licence and its share. Of licences that contain each other the one with more found than missing triples wins."""
+        found: tuple[int, float, str | None] = (0, 0.0, None)
+        lowered = (text or "").lower()
+        if "warrant" in lowered or "gnu lesser" in lowered:  # one of them is in every licence text
+            have = triples(lowered)
+            for name, known in self.triples.items():
+                n = len(known & have)
+                if n >= self.min_share * len(known):
+                    found = max(found, (2 * n - len(known), n / len(known), name))
+        return found[2], found[1]
+
+
+def spdx(text: str | None) -> str | None:
+    """The licence, or the expression of several, that an SPDX tag names, without "-only" and "-or-later"."""
+    tag = SPDX.search(text or "")
+    return re.sub(r"(-only|-or-later|\+)(?![\w.-])", "", tag[1]) if tag else None
+
+
 class Notices:
     """Sparse TF-IDF vectors of notices; a word that is in none of them has the weight of the rarest."""
 
@@ -49,15 +104,23 @@ class Notices:
         self.cues = [w for w, r in zip(order, reach) if r >= min_cosine]
 
     def best(self, text: str | None) -> tuple[str | None, float]:
-        """The licence whose notice is closest to a line or paragraph of the text, and the cosine."""
+        """The licence whose notice is closest to a paragraph or line of the text, and the cosine.
+
+        Lines of a paragraph that is close to a notice itself can't name another
+        licence: wrapped notices of several versions share their first line.
+        """
         lowered = (text or "").lower()
         found: tuple[float, str | None] = (0.0, None)
         if any(cue in lowered for cue in self.cues):
-            for passage in dict.fromkeys([*re.split(r"\n\s*\n", lowered), *lowered.split("\n")]):
-                if any(cue in passage for cue in self.cues):
-                    cosine, name = self._cosine(WORD.findall(passage))
-                    if cosine >= self.min_cosine and cosine > found[0]:
-                        found = (cosine, name)
+            for paragraph in dict.fromkeys(re.split(r"\n(?:[^\w\n]*\n)+", lowered)):
+                whole = None
+                for passage in dict.fromkeys([paragraph, *paragraph.split("\n")]):
+                    if any(cue in passage for cue in self.cues):
+                        cosine, name = self._cosine(WORD.findall(passage))
+                        if cosine >= self.min_cosine and whole in (None, name):
+                            whole = name if passage is paragraph else whole
+                            if cosine > found[0]:
+                                found = (cosine, name)
         return found[1], found[0]
 
     def _cosine(self, words: list[str]) -> tuple[float, str]:
@@ -74,17 +137,28 @@ class Notices:
 
 
 def notice(text: Column | str, notices: list[tuple[str, str]] = NOTICES, min_cosine: float = 0.7) -> Column:
-    """Struct column (license, cosine) for the notice that a line or paragraph of each whole text is closest to.
+    """Struct column (license, cosine) for the licence that each whole text names or contains.
 
-    Null and 0 if none reaches ``min_cosine``, as for null and empty texts. Of equal
+    An SPDX tag comes first (cosine 1), then a whole licence text (the share of it that
+    is there), then the notice that a paragraph or line is closest to. Null and 0 if none reaches ``min_cosine``, as for null and empty texts. Of equal
     cosines the earlier notice wins.
     """
 
+    texts_of = licence_texts()
+
     @F.arrow_udf("license string, cosine double")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = Notices(notices, min_cosine)
+        known, whole = Notices(notices, min_cosine), Texts(texts_of)
+
+        def best(text: str | None) -> tuple[str | None, float]:
+            tag = spdx(text)
+            if tag:
+                return tag, 1.0
+            found = whole.best(text)
+            return found if found[0] else known.best(text)
+
         for texts in batches:
-            found = list(zip(*map(known.best, texts.to_pylist()))) or [(), ()]
+            found = list(zip(*map(best, texts.to_pylist()))) or [(), ()]
             yield pa.StructArray.from_arrays([pa.array(found[0], pa.string()), pa.array(found[1], pa.float64())], ["license", "cosine"])
 
     return run(text)
