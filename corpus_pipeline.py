@@ -8,6 +8,7 @@ the next reads it from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermoscope.llm import language, queries, repetition, simhash, templates
 from thermoscope.session import scratch_path
@@ -24,16 +25,24 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps one document of each group of near-copies, the one with the least doc_id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    copies = groups.where("doc_id != group").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near-copies, the one with the least doc_id.
+
+    Ids may be null or repeated, so rows are told apart by a number that is written first.
+    """
+    path = scratch_path(spark, "rows")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("place")
+    groups = simhash.near_duplicates(rows.select(place, "text"), shingle_words=3, max_distance=3, key="place")
+    copies = groups.where(F.col("place.row") != F.col("group.row")).select("place.row")
+    return rows.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents that contain items of the benchmark."""
-    leaks = templates.benchmark_leaks(docs, queries.table(spark, tables, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that contain items of the benchmark, by their text, as ids may be null or repeated."""
+    rows = docs.withColumn("digest", F.md5("text"))
+    leaks = templates.benchmark_leaks(rows, queries.table(spark, tables, "benchmark"), key="digest")
+    return rows.join(leaks.select("digest").distinct(), "digest", "left_anti").select(docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

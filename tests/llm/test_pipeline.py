@@ -27,3 +27,16 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, tables).columns == docs.columns
+
+
+def test_null_and_repeated_ids(spark, tmp_path):
+    """One row of each group stays and only leaking texts go, whatever the ids of these made-up documents."""
+    draw = random.Random(8)
+    one, two, three, item = (" ".join(f"{draw.choice('bdfgk')}{draw.randint(0, 999)}x" for _ in range(80)) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (5, two), (5, three), (None, item), (5, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept) == sorted([(1, one), (5, two), (5, three), (5, item)])
+    kept = [tuple(r) for r in corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted(rows[:7], key=str)
