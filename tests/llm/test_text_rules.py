@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from thermoscope.llm import language, licenses, repetition, templates, url_filter
+from thermoscope.llm import language, licenses, queries, repetition, templates, url_filter
 
 
 def speak(draw: random.Random, syllables: str, words: int) -> str:
@@ -167,6 +167,13 @@ def test_url_list(spark):
         assert (r["host"], r["path"], r["v"] and r["v"]["entry"], r["v"] and r["v"]["verdict"]) == URLS[r["url"]]
 
 
+def test_block_list_of_the_caller(spark, tmp_path):
+    spark.createDataFrame([(1, "http://new-spam.test/a"), (2, "http://fine.test/a")], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([("new-spam.test", "", "block")], "host string, path string, verdict string").write.parquet(f"{tmp_path}/spam")
+    rows = queries.judge_urls(spark, str(tmp_path), f"{tmp_path}/spam").collect()
+    assert {r["page_id"]: r["verdict"] for r in rows} == {1: "block", 2: "allow"}
+
+
 def test_equal_digests_are_told_apart(spark, monkeypatch):
     folder = os.path.join(tempfile.mkdtemp(), "list")
     url_filter.write_url_list(spark.createDataFrame([("a", "", "block"), ("b", "", "allow")], "host string, path string, verdict string"), folder)

@@ -16,7 +16,7 @@ MAX_TOKENS = 4096
 
 #: (host, path, verdict)
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-#: sites known for spam, each under every domain
+#: sites to block if the caller names no list, each under every domain
 SPAM_SITES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
 SPAM_DOMAINS = ["example.com", "example.net", "example.org"]
 
@@ -112,15 +112,18 @@ def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     return templates.benchmark_leaks(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
 
 
-def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
+def judge_urls(spark: SparkSession, tables: str, blocklist: str | None = None) -> DataFrame:
     """Whether each page may be used, by rules on hosts and paths, then by a list of spam sites.
 
-    Returns page_id, host, path, rule (null if none fits) and verdict.
+    ``blocklist`` is the path of a Parquet table of spam sites (host, path, verdict) of any
+    size; without it a few built-in names are blocked. Returns page_id, host, path, rule
+    (null if none fits) and verdict.
     """
     rules, spam = scratch_path(spark, "url-rules"), scratch_path(spark, "spam-sites")
     url_filter.write_url_list(spark.createDataFrame(URL_RULES, "host string, path string, verdict string"), rules)
     sites = [(f"{site}.{domain}", "", "block") for site in SPAM_SITES for domain in SPAM_DOMAINS]
-    url_filter.write_url_list(spark.createDataFrame(sites, "host string, path string, verdict string"), spam)
+    listed = spark.read.parquet(blocklist) if blocklist else spark.createDataFrame(sites, "host string, path string, verdict string")
+    url_filter.write_url_list(listed, spam)
     url = F.col("url")
     pages = table(spark, tables, "pages").select("page_id", url_filter.host_of(url).alias("host"), url_filter.path_of(url).alias("path"))
     found = pages.select("*", url_filter.url_verdict("host", "path", rules).alias("r"), url_filter.url_verdict("host", "path", spam).alias("s"))
