@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoscope.llm import katz, language, packing, repetition, simhash, templates, token_counts, token_files, url_filter
+from thermoscope.llm import conversations, katz, language, line_dedup, packing, repetition, simhash, templates
+from thermoscope.llm import token_alignment, token_counts, token_files, url_filter
 from thermoscope.llm.encoding import text_encoder
 from thermoscope.session import scratch_path
 
@@ -139,3 +140,45 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     held_out = bucket("doc_id", 7) == 2
     scores = katz.score_texts(table(spark, tables, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def report_repairs(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """The faults and the repair of each conversation in ``ids``, also of those without any of the ``turns``.
+
+    Returns conv_id, gaps, blank, duplicate, truncated, illegal, cost, audit and
+    repaired_sha256, of the repaired turns as lines of ``role:text``.
+    """
+    path = scratch_path(turns.sparkSession, "audits")
+    conversations.audit_conversations(turns).write.parquet(path)
+    audits = turns.sparkSession.read.parquet(path)
+    digests = conversations.text_digests(conversations.repair_conversations(turns, audits))
+    rows = ids.select("conv_id").unionByName(audits, True).unionByName(digests, True).groupBy("conv_id")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    rows = rows.agg(*(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in counts), F.coalesce(F.max("audit"), F.lit("")).alias("audit"), F.max("sha256").alias("sha256"))
+    return rows.select("conv_id", *counts, "audit", F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their links are.
+
+    Returns doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256, of
+    the groups as text (empty for a document without tokens).
+    """
+    model = tokenizer_file("piece_bpe_32k.model")
+    groups = token_alignment.token_groups(table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    path = scratch_path(spark, "token-groups")
+    groups.withColumn("groups_sha256", digest).drop("groups").write.parquet(path)
+    scores = token_alignment.link_scores(spark.read.parquet(path), token_alignment.vocabulary_size(model), scratch_path(spark, "token-pairs"))
+    return scores.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def drop_shared_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that ten or more documents hold.
+
+    Returns doc_id, n_lines, n_dropped and kept_sha256, of the lines that stay.
+    """
+    documents, index = table(spark, tables, "documents"), scratch_path(spark, "line-index")
+    line_dedup.update_line_index(documents, index, min_documents=10)
+    kept = line_dedup.drop_common_lines(documents, index)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
