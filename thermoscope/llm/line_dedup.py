@@ -221,7 +221,7 @@ def drop_common_lines(documents: DataFrame, index: str, key: str = "doc_id", tex
     frequent = counts.where(F.col("n") >= max(least, references // HEAVY + 1)).select("key").collect()  # at most HEAVY rows
     heavy = frozenset(bytes(r["key"]) for r in frequent)
     path = scratch_path(spark, "common-lines")
-    common_lines(documents, index, heavy, text).write.parquet(path)  # its size then decides how it is joined
+    common_lines(documents, index, heavy, text).write.parquet(path)
 
     @F.arrow_udf("struct<n_lines: bigint, n_dropped: bigint, kept: string>")
     def keep(texts: pa.Array, keys: pa.Array) -> pa.Array:
@@ -234,5 +234,5 @@ def drop_common_lines(documents: DataFrame, index: str, key: str = "doc_id", tex
         return pa.array(rows, pa.struct({"n_lines": pa.int64(), "n_dropped": pa.int64(), "kept": pa.string()}))
 
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"), F.md5(text).alias("digest"))
-    found = rows.join(spark.read.parquet(path), "digest", "left").select("id", keep("text", "keys").alias("found"))
+    found = rows.join(spark.read.parquet(path).hint("merge"), "digest", "left").select("id", keep("text", "keys").alias("found"))
     return found.select(F.col("id").alias(key), "found.*")
