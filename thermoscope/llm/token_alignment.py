@@ -12,6 +12,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,11 @@ from pyspark.sql.types import StructType
 SPACE = "▁"
 #: before a space that follows no white space; neither tokenizer has a token across such a place
 CUT = re.compile(r"(?<=\S)(?= )")
-BLOCK_CHARS = 2_000_000
-MEMO_CHARS = 16_000_000
+#: how a byte-level BPE splits texts before it merges
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BLOCK_CHARS = 1_000_000
+MEMO_CHARS = 6_000_000
+LONG_WORD = 200
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -50,24 +54,33 @@ class TokenizerPair:
 
     def __init__(self, definition: str, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        before = json.loads(definition).get("pre_tokenizer") or {}
-        if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or json.loads(definition).get("normalizer"):
-            raise ValueError("needs a byte-level tokenizer that keeps text as it is")
+        parts = json.loads(definition)
+        before, vocabulary = parts.get("pre_tokenizer") or {}, parts["model"]["vocab"]
+        merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in parts["model"]["merges"]]
+        if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or parts.get("normalizer") or merged != sorted(merged):
+            raise ValueError("needs a byte-level tokenizer that keeps text as it is and numbers its tokens by rank")
         self.a = Tokenizer.from_str(definition)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
         self.bytes_a = [b""] * self.a.get_vocab_size()
         for token, i in self.a.get_vocab().items():
             self.bytes_a[i] = bytes(map(BYTE_OF.__getitem__, token)) if BYTE_OF.keys() >= set(token) else token.encode()
+        ranks = {self.bytes_a[i]: i for i in [*merged, *(i for token, i in vocabulary.items() if len(token) == 1)]}
+        self.fast_a = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("needs a model without pieces across spaces")
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.size_a, self.size_b = (np.array(list(map(len, x)), np.int64) for x in (self.bytes_a, self.bytes_b))
         ids = {own: i for i, own in reversed(list(enumerate(self.bytes_b))) if not self.b.is_byte(i) and not self.b.is_control(i)}
         self.same = np.array([ids.get(own, -1) for own in self.bytes_a], np.int64)
+        ends = [(",", "|")] * len(self.bytes_a) + [(",", ";")] * len(self.bytes_b)
+        ids = chain(range(len(self.bytes_a)), range(len(self.bytes_b)))
+        self.written = np.array([f"{i}{end}" for i, both in zip(ids, ends) for end in both], object)
         self._forget()
 
     def _forget(self) -> None:
@@ -96,46 +109,95 @@ class TokenizerPair:
                 for a, n in Counter(own_a).items():
                     for b, m in times_b.items():
                         links[a * len(self.bytes_b) + b] += n * m
-                groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
+                groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))};")
                 first_a, first_b = i, j
-        return ";".join(groups), [len(ids_a), len(ids_b), len(groups), links.total()], links
+        return "".join(groups), [len(ids_a), len(ids_b), len(groups), links.total()], links
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)
+    def _alone(self, word: str) -> tuple[str, list[int], Counter]:
         # the token of a leading letter keeps white space in place, and is taken off again
-        others = self.b.encode([f"a {w}" for w in words], num_threads=1)
-        found = [self._align(w, own.ids, other[1:]) for w, own, other in zip(words, encoded, others)]
+        return self._align(word, self.a.encode(f" {word}", add_special_tokens=False).ids, self.b.encode(f"a {word}")[1:])
+
+    def _together(self, words: list[str]) -> None:
+        """Aligns words that end in no white space, many in one text; pairs are not yet added up."""
+        blocks = [words[i : i + 200] for i in range(0, len(words), 200)]
+        encoded = [self.fast_a.encode_ordinary(f" {' '.join(b)}") for b in blocks]
+        a, b, sizes = [], [], []
+        for block, own, other in zip(blocks, encoded, self.b.encode([" ".join(b) for b in blocks], num_threads=1)):
+            text = f" {' '.join(block)}".encode()
+            if b"".join(map(self.bytes_a.__getitem__, own)) != text or b"".join(map(self.bytes_b.__getitem__, other)) != text:
+                self._add(block, [self._alone(w) for w in block])
+                continue
+            a.append(own)
+            b.append(other)
+            sizes += [(w, 1 + len(w.encode())) for w in block]
+        if not sizes:
+            return
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        n_a, n_b = np.bincount(group_a), np.bincount(group_b)
+        last_a, last_b = np.cumsum(n_a) - 1, np.cumsum(n_b) - 1
+        first_b = last_b - n_b + 1
+        # the ids of both sides in the order of the groups, each with the separator that follows it
+        written = np.zeros(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + first_b[group_a]] = 2 * a + (last_a[group_a] == np.arange(len(a)))
+        written[np.arange(len(b)) + last_a[group_b] + 1] = 2 * (b + len(self.bytes_a)) + (last_b[group_b] == np.arange(len(b)))
+        texts = self.written[written].tolist()
+        # each token of the first side beside every token of the second in its group
+        times = n_b[group_a]
+        beside = np.repeat(first_b[group_a] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        pairs = np.repeat(a, times) * len(self.bytes_b) + b[beside]
+        ends = np.searchsorted(cuts, np.cumsum([n for _, n in sizes]), "right")  # groups up to the end of each word
+        starts = np.append(0, ends[:-1])
+        sums = np.stack([np.add.reduceat(x, starts) for x in (n_a, n_b, np.ones_like(n_a), n_a * n_b)], 1)
+        stops = np.cumsum(sums[:, 0] + sums[:, 1]).tolist()
+        texts = ["".join(texts[i:j]) for i, j in zip([0, *stops], stops)]
+        self._keep([w for w, _ in sizes], texts, sums, sums[:, 3], pairs, np.ones_like(pairs))
+
+    def _add(self, words: list[str], found: list[tuple[str, list[int], Counter]]) -> None:
+        pairs, times = (np.array([x for _, _, links in found for x in side(links)], np.int64) for side in (Counter.keys, Counter.values))
+        self._keep(words, [f[0] for f in found], np.array([f[1] for f in found], np.int64), np.array([len(f[2]) for f in found]), pairs, times)
+
+    def _keep(self, words: list[str], texts: list[str], sums: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> None:
         self.memo.update(zip(words, range(len(self.texts), len(self.texts) + len(words))))
-        self.loose.update(w for w in words if not w or w[-1].isspace())
         self.chars += sum(map(len, words)) + 8 * len(words)
-        self.texts += [text for text, _, _ in found]
-        self.sums = np.concatenate([self.sums, np.array([n for _, n, _ in found], np.int64)])
-        self.sizes = np.append(self.sizes, [len(links) for _, _, links in found])
-        self.pairs = np.append(self.pairs, np.array([p for _, _, links in found for p in links], np.int64))
-        self.times = np.append(self.times, np.array([n for _, _, links in found for n in links.values()], np.int64))
-
-    def _know(self, words: list[str]) -> None:
-        new = [w for w in dict.fromkeys(words) if w not in self.memo]
+        self.texts += texts
+        self.sums = np.concatenate([self.sums, sums])
+        self.sizes, self.pairs, self.times = (np.append(*x) for x in ((self.sizes, sizes), (self.pairs, pairs), (self.times, times)))
+
+    def _learn(self, words: list[str]) -> None:
+        loose = [w for w in words if not w or w[-1].isspace()]
+        self.loose.update(loose)
+        apart = [w for w in words if len(w) > LONG_WORD or not w or w[-1].isspace()]  # long groups have too many pairs to list
+        if apart:
+            self._add(apart, [self._alone(w) for w in apart])
+        if len(apart) < len(words):
+            apart = set(apart)
+            self._together([w for w in words if w not in apart])
+
+    def _know(self, *texts: list[str]) -> None:
+        new = set().union(*texts).difference(self.memo)
         if new:
-            self._learn(new)
+            self._learn(list(new))
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """(counts of each text, its groups, then for each text and linked pair: the text's place, the pair, its links)."""
         if self.chars > MEMO_CHARS:
             self._forget()
         split = [t.split(" ") if t else [] for t in texts]
-        self._know([w for words in split for w in words])
+        self._know(*split)
         for i, words in enumerate(split):
             if not self.loose.isdisjoint(words):
                 split[i] = [w[1:] for w in CUT.split(f" {texts[i]}")]
                 self._know(split[i])
         numbers = [list(map(self.memo.__getitem__, words)) for words in split]
-        word = np.array([n for own in numbers for n in own], np.int64)
+        word = np.fromiter(chain.from_iterable(numbers), np.int64)
         owner = np.repeat(np.arange(len(texts)), [len(own) for own in numbers])
         differs = np.bincount(owner, self.sums[word, 0] < 0, len(texts)) > 0
         word, owner = word[~differs[owner]], owner[~differs[owner]]
         counts = np.stack([np.bincount(owner, self.sums[word, c], len(texts)).astype(np.int64) for c in range(len(COUNTS))])
-        groups = ["" if d else ";".join(map(self.texts.__getitem__, own)) for d, own in zip(differs, numbers)]
+        groups = ["" if d else "".join(map(self.texts.__getitem__, own))[:-1] for d, own in zip(differs, numbers)]
         sizes = self.sizes[word]
         at = np.repeat((np.cumsum(self.sizes) - self.sizes)[word] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         key = np.repeat(owner, sizes) * (len(self.bytes_a) * len(self.bytes_b)) + self.pairs[at]
