@@ -27,7 +27,7 @@ CUT = re.compile(r"(?<=\S)(?= )")
 #: how a byte-level BPE splits texts before it merges
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARS = 1_000_000
-MEMO_CHARS = 6_000_000
+MEMO_CHARS = 11_000_000
 LONG_WORD = 200
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
