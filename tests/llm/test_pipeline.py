@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -36,6 +38,9 @@ def test_null_and_repeated_ids(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (5, two), (5, three), (None, item), (5, item)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
+    named = docs.withColumns({"row": F.lit(77), "digest": F.lit("mine"), "place": F.lit(True)})
+    for stage in (corpus_pipeline.one_of_each, corpus_pipeline.without_benchmark):
+        assert {tuple(r)[2:] for r in stage(spark, named, str(tmp_path)).collect()} == {(77, "mine", True)}
     kept = [tuple(r) for r in corpus_pipeline.one_of_each(spark, docs, str(tmp_path)).collect()]
     assert sorted(kept) == sorted([(1, one), (5, two), (5, three), (5, item)])
     kept = [tuple(r) for r in corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4096
 LEVEL = 9
-LETTER = re.compile(r"[^\W\d_]")
+WORD_CHARACTER = re.compile(r"[^\W\d_]")  # letters, and signs for numbers such as ½
 VERDICT = "lang string, score double, accepted boolean"
 
 
@@ -71,7 +71,7 @@ def language(text: Column | str, dictionaries: dict[str, bytes], min_margin: flo
             compressors.append(zstandard.ZstdCompressor(compression_params=fit, dict_data=known))
 
         def verdict(text: str | None) -> tuple[str, float, bool]:
-            if not text or not names or not LETTER.search(text):
+            if not text or not names or not any(m.group().isalpha() for m in WORD_CHARACTER.finditer(text)):
                 return "und", 0.0, False
             data = text.lower().encode("utf-8", "surrogatepass")
             blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
