@@ -15,12 +15,18 @@ from thermoscope.session import scratch_path
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents that are too short or repeat themselves."""
+    """Drops documents that are too short or repeat themselves, null and empty texts among them.
+
+    Rows are judged one by one, so repeated ones share their fate, and no rows give none.
+    """
     return docs.where(queries.is_clean(repetition.repetition("text")))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents whose language can't be told."""
+    """Drops documents whose language can't be told, such as null texts and texts without a letter.
+
+    Documents without a known language are judged but not learned from; if none has one, all go.
+    """
     return docs.where(language.language("text", language.learn_dictionaries(docs))["accepted"])
 
 
@@ -30,23 +36,26 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     Ids may be null or repeated, so rows are told apart by a number that is written first.
     """
     path = scratch_path(spark, "rows")
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
     rows = spark.read.parquet(path)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("place")
-    groups = simhash.near_duplicates(rows.select(place, "text"), shingle_words=3, max_distance=3, key="place")
+    place = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row").alias("place")
+    groups = simhash.near_duplicates(rows.select(place, "document.text"), shingle_words=3, max_distance=3, key="place")
     copies = groups.where(F.col("place.row") != F.col("group.row")).select("place.row")
-    return rows.join(copies, "row", "left_anti").select(docs.columns)
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents that contain items of the benchmark, by their text, as ids may be null or repeated."""
-    rows = docs.withColumn("digest", F.md5("text"))
+    rows = docs.select(F.struct("*").alias("document"), "text", F.md5("text").alias("digest"))
     leaks = templates.benchmark_leaks(rows, queries.table(spark, tables, "benchmark"), key="digest")
-    return rows.join(leaks.select("digest").distinct(), "digest", "left_anti").select(docs.columns)
+    return rows.join(leaks.select("digest").distinct(), "digest", "left_anti").select("document.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Packs the tokens of the documents into training sequences; one row for each piece."""
+    """Packs the tokens of the documents into training sequences; one row for each piece.
+
+    A null or empty text is an end token alone, and repeated rows are packed each time.
+    """
     return queries.packed(docs)
 
 
