@@ -216,6 +216,8 @@ def running(
         *[agg.local(frame).alias(f"_l_{name}") for name, agg in aggs.items()],
         F.count(F.lit(1)).over(frame).alias("_l_n"),
     )
+    if n == 1:  # one bucket has no earlier ones to add
+        return local.select(*df.columns, *[F.col(f"_l_{name}").alias(name) for name in aggs])
 
     summary = positioned.groupBy(*key_cols, F.col(BUCKET)).agg(
         *[agg.part().alias(f"_p_{name}") for name, agg in aggs.items()],

@@ -54,13 +54,13 @@ def location_hourly_stats(readings: DataFrame, limit: float = 37.0) -> DataFrame
 
 def arrival_delay_profile(readings: DataFrame, late_ms: int = 60000) -> DataFrame:
     """Per UTC hour of arrival: readings, later than ``late_ms``, ahead of the broker clock, max delay."""
-    delay = F.try_subtract(F.unix_millis("broker_ts"), F.col("timestamp"))
-    staged = readings.select(F.date_trunc("hour", "broker_ts").alias("hour"), delay.alias("delay_ms"))
+    arrived = F.unix_millis("broker_ts")
+    staged = readings.select(F.date_trunc("hour", "broker_ts").alias("hour"), arrived.alias("arrived"), "timestamp")
     return staged.groupBy("hour").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count(F.when(F.col("delay_ms") > late_ms, 1)).alias("late_1m"),
-        F.count(F.when(F.col("delay_ms") < 0, 1)).alias("ahead"),
-        F.max("delay_ms").alias("max_delay_ms"),
+        F.count_if(F.col("timestamp") < F.col("arrived") - late_ms).alias("late_1m"),
+        F.count_if(F.col("timestamp") > F.col("arrived")).alias("ahead"),
+        F.max(F.try_subtract("arrived", "timestamp")).alias("max_delay_ms"),
     )
 
 
@@ -109,6 +109,15 @@ def upsert_plan(current: DataFrame, readings: DataFrame, order: list[str]) -> Da
     return collapsed.join(prior, collapsed["id"] == prior["_cid"], "left")
 
 
+def collapsed_readings(readings: DataFrame, order: list[str]) -> DataFrame:
+    """The row that an upsert of each id's readings needs: its first reading with its last temperature."""
+    ordered = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
+    first = F.min(F.struct(ordered.alias("o"), "timestamp", "name", "location"))
+    last = F.max(F.struct(ordered.alias("o"), "temperature"))
+    rows = readings.groupBy("id").agg(first.alias("_first"), last.alias("_last"))
+    return rows.select("id", "_first.timestamp", "_first.name", "_last.temperature", "_first.location")
+
+
 def upsert_result(current: DataFrame, plan: DataFrame) -> DataFrame:
     """The whole table after the upsert: only temperature changes for present ids; new ids inserted."""
     present = F.coalesce(F.col("_present"), F.lit(False))

@@ -13,6 +13,8 @@ from thermoscope.sources import sampling
 
 LINE = src.LINE_KEY
 FILE_ORDER = ["path", "line_no"]
+#: a TIMESTAMP counts microseconds in a BIGINT
+LAST_SECOND = (1 << 63) // 1_000_000 - 1
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,9 +47,15 @@ def parse_files_untrimmed(spark: SparkSession, tables: str) -> DataFrame:
 
 def land_file_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Both file layouts as one typed table with event timestamps (seconds)."""
-    parsed = src.parse_strict(_lines(spark, tables))
+    return with_event_times(src.parse_strict(_lines(spark, tables)))
+
+
+def with_event_times(parsed: DataFrame) -> DataFrame:
+    """Readings of files with ``event_ts``, which is null for seconds beyond the range of TIMESTAMP."""
+    seconds = F.col("timestamp")
+    event_ts = F.when(seconds.between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
     return parsed.select(
-        *LINE, "id", F.timestamp_seconds("timestamp").alias("event_ts"), "name", "temperature", "location"
+        *LINE, "id", event_ts.alias("event_ts"), "name", "temperature", "location"
     )
 
 

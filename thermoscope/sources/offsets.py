@@ -31,6 +31,17 @@ def resume_from_committed(
     )
 
 
+def unread_messages(messages: DataFrame, offsets: DataFrame, group: str, topic: str) -> DataFrame:
+    """What a group that has commits for ``topic`` reads next, partitions added since its last run included.
+
+    A group without any commit starts at the latest position and reads nothing.
+    """
+    commits = offsets.where((F.col("group_id") == group) & (F.col("topic") == topic)).select("topic", "partition", "committed_offset")
+    unread = messages.where(F.col("topic") == topic).join(commits, ["topic", "partition"], "left")
+    unread = unread.where(F.coalesce(F.col("offset") >= F.col("committed_offset"), F.lit(True))).drop("committed_offset")
+    return dedup_messages(unread.join(commits.select("topic").distinct(), "topic", "left_semi"))
+
+
 def next_commits(messages: DataFrame, offsets: DataFrame, group: str, topic: str) -> DataFrame:
     """The group's commits after a run over ``messages``: the end of each partition of ``topic``.
 
