@@ -19,8 +19,8 @@ from thermoscope.llm.token_files import located
 from thermoscope.session import scratch_path
 
 UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-#: the context of a text's first token, and the token that ends every text
-BEGIN, END = -1, -2
+#: the token that ends every text
+END = -2
 DISCOUNTED = 5
 BLOCK_CHARS = 2_000_000
 BLOCK_TEXTS = 1 << 16
@@ -70,21 +70,34 @@ def discounts(types: list[int]) -> np.ndarray:
 
 
 class WordCounts:
-    """Training counts of words, kept as memory-mapped files in order of the words' hashes."""
+    """Training counts of words, kept as memory-mapped files in order of the words' hashes.
+
+    A word's number is its place in that order; 0 stands for all unknown words.
+    """
 
     def __init__(self, folder: str):
         files, base = located(folder)
         paths = [f.path for f in files.get_file_info(fs.FileSelector(base)) if f.path.endswith(".arrow")]
         local = isinstance(files, fs.LocalFileSystem)
-        tables = [pa.ipc.open_file(pa.memory_map(p) if local else files.open_input_file(p)).read_all() for p in paths]
+        tables = [pa.ipc.open_file(pa.memory_map(p) if local else files.open_input_file(p)).read_all() for p in sorted(paths)]
         self.parts = [tuple(t.column(c).chunk(0).to_numpy() for c in ("word", "n")) for t in tables if t.num_rows]
+        self.firsts = np.cumsum([1, *(len(words) for words, _ in self.parts)])
 
-    def find(self, words: np.ndarray) -> np.ndarray:
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word, given by its hash."""
         out = np.zeros(len(words), np.int64)
-        for known, n in self.parts:
+        for first, (known, _) in zip(self.firsts.tolist(), self.parts):
             own = np.flatnonzero((words >= known[0]) & (words <= known[-1]))
             at = np.searchsorted(known, words[own])
-            out[own] = np.where(known[at] == words[own], n[at], 0)
+            out[own] = np.where(known[at] == words[own], first + at, 0)
+        return out
+
+    def counts(self, numbers: np.ndarray) -> np.ndarray:
+        """How often each numbered word occurs in training."""
+        out = np.zeros(len(numbers), np.int64)
+        for first, (_, n) in zip(self.firsts.tolist(), self.parts):
+            own = np.flatnonzero((numbers >= first) & (numbers < first + len(n)))
+            out[own] = n[numbers[own] - first]
         return out
 
 
@@ -109,10 +122,11 @@ def count_words(documents: DataFrame, folder: str) -> dict:
             to.write_table(table)
         files.move(f"{path}.{task.taskAttemptId()}", path)
         n = table.column("n").to_numpy()
-        totals = {"tokens": n.sum(), "words": len(n)} | {f"types_{r}": (n == r).sum() for r in range(1, DISCOUNTED + 2)}
+        texts = n[table.column("word").to_numpy() == END].sum()
+        totals = {"tokens": n.sum(), "words": len(n), "texts": texts} | {f"types_{r}": (n == r).sum() for r in range(1, DISCOUNTED + 2)}
         yield pa.RecordBatch.from_pydict({k: pa.array([int(v)], pa.int64()) for k, v in totals.items()})
 
-    names = ["tokens", "words", *(f"types_{r}" for r in range(1, DISCOUNTED + 2))]
+    names = ["tokens", "words", "texts", *(f"types_{r}" for r in range(1, DISCOUNTED + 2))]
     counts = documents.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     written = counts.repartitionByRange("word").sortWithinPartitions("word").mapInArrow(write, ", ".join(f"{n} long" for n in names))
     return written.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).first().asDict()
@@ -145,6 +159,8 @@ def score_texts(
     slots = slots or 2 * max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))  # a task holds one slot at a time
     least = max(1, known["tokens"] // slots)
     tokens, vocabulary = known["tokens"], known["words"]
+    begin = vocabulary + 1  # the number of the context of a text's first token
+    width = "<u4" if begin < 1 << 32 else "<u8"
     unigram_discount = discounts([known[f"types_{r}"] for r in range(1, DISCOUNTED + 2)])
     unknown = (1 + sum((1 - unigram_discount[r]) * r * known[f"types_{r}"] for r in range(1, DISCOUNTED + 1))) / (tokens + 1)
 
@@ -154,19 +170,23 @@ def score_texts(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, first = WordCounts(counts), TaskContext.get().partitionId() << 33
         for hashes, lengths, train, keys in token_blocks(batches, ["train", "key"]):
-            context = np.append(BEGIN, hashes[:-1])
-            context[np.cumsum(lengths)[:-1]] = BEGIN
-            distinct, at = np.unique(context, return_inverse=True)
-            hot = (totals.find(distinct) > least) | (distinct == BEGIN)
-            mixed = (context ^ np.where(hot[at], hashes * 31, 0)).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            distinct, at = np.unique(hashes, return_inverse=True)
+            numbers = totals.numbers(distinct)
+            hot = np.append(totals.counts(numbers) > least, True)
+            word = numbers[at]
+            context, at = np.append(begin, word[:-1]), np.append(len(distinct), at[:-1])
+            starts = np.append(0, np.cumsum(lengths)[:-1])
+            context[starts], at[starts] = begin, len(distinct)
+            mixed = (context + np.where(hot[at], word * 0x2545F491, 0)).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             slot = ((mixed >> np.uint64(32)) % np.uint64(slots)).astype(np.int64)
+            word, context = word.astype(width), context.astype(width)
             text = np.repeat(np.arange(len(lengths), dtype="<u2"), lengths)
-            order = np.lexsort((hashes, context, slot))
+            order = np.lexsort((word, context, slot))
             ends = np.searchsorted(slot[order], np.arange(slots + 1))
             out = {n: [] for n in ("slot", "first", "train", "context", "word", "text", "lengths", "keys")}
             for k in np.flatnonzero(np.diff(ends)):
                 own = order[ends[k] : ends[k + 1]]
-                row = (int(k), first, np.packbits(train.astype(bool)).tobytes(), *(x[own].tobytes() for x in (context, hashes, text)))
+                row = (int(k), first, np.packbits(train.astype(bool)).tobytes(), *(x[own].tobytes() for x in (context, word, text)))
                 row += (None, None) if out["slot"] else (lengths.tobytes(), keys)
                 for column, value in zip(out.values(), row):
                     column.append(value)
@@ -175,7 +195,7 @@ def score_texts(
 
     def count(slot: tuple, rows: pa.Table) -> pa.Table:
         totals, data = WordCounts(counts), rows.to_pydict()
-        context, word = (np.concatenate([np.frombuffer(b, np.int64) for b in data.pop(c)]) for c in ("context", "word"))
+        context, word = (np.concatenate([np.frombuffer(b, width) for b in data.pop(c)]) for c in ("context", "word"))
         texts = [np.frombuffer(b, "<u2") for b in data["text"]]
         flags = [np.unpackbits(np.frombuffer(b, np.uint8)) for b in data["train"]]
         trained = np.concatenate([f[t] for f, t in zip(flags, texts)])
@@ -198,8 +218,8 @@ def score_texts(
         new_pair = new_context | np.append(True, word[1:] != word[:-1])
         pair, starts = np.cumsum(new_pair, dtype=np.int32) - 1, np.flatnonzero(new_pair)
         seen = np.add.reduceat(trained, starts, dtype=np.int64)
-        names, owner = context[new_context], np.cumsum(new_context, dtype=np.int32) - 1
-        n = totals.find(word[starts])
+        names, owner = context[new_context].astype(np.int64), np.cumsum(new_context, dtype=np.int32) - 1
+        n = totals.counts(word[starts].astype(np.int64))
         del context, word, new_context, new_pair, trained
         unigram = np.where(n > 0, unigram_discount[np.where(n <= DISCOUNTED, n, 0)] * n / (tokens + 1), unknown)
 
@@ -212,7 +232,7 @@ def score_texts(
         result = {"doc": numbers[present]}
         result["n_known"] = by_text((n > 0)[pair]).astype(np.int64)
         result["base"] = by_text(np.log10((n + 1) / (tokens + vocabulary + 1))[pair])
-        total = totals.find(np.where(names == BEGIN, END, names))
+        total = np.where(names == begin, known["texts"], totals.counts(names))
         ratio = np.log10(np.maximum(seen, 1) / (total[owner[starts]] + 1))
         result["seen"] = by_text(np.where(seen > 0, ratio, 0.0)[pair])
         for r in range(1, DISCOUNTED + 1):
