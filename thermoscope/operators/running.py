@@ -114,6 +114,25 @@ class Count(Agg):
         return F.coalesce(p, F.lit(0)) + F.coalesce(l, F.lit(0))
 
 
+@dataclass
+class Sum(Agg):
+    """Sum of a whole-number ``expr`` so far."""
+
+    expr: str | Column
+
+    def local(self, frame):
+        return F.sum(_c(self.expr)).over(frame)
+
+    def part(self):
+        return F.sum(_c(self.expr))
+
+    def prefix(self, c, w):
+        return F.sum(c).over(w)
+
+    def combine(self, p, l, has_prefix, has_local):
+        return F.coalesce(p, F.lit(0)) + F.coalesce(l, F.lit(0))
+
+
 @dataclass
 class First(Agg):
     """Value of the key's first row in order (nulls included)."""

@@ -58,6 +58,12 @@ def late_rows_by_sensor(spark: SparkSession, tables: str, lateness_ms: int = 500
     return days.where(F.col("late") > 0)
 
 
+def watermark_delay_choice(spark: SparkSession, tables: str, shares: tuple[int, ...] = (900, 950, 990, 999)) -> DataFrame:
+    """How long event-time jobs must wait to have a share (in thousandths) of each topic's readings on time."""
+    readings = src.parse_readings(_all_messages(spark, tables), topic=None)
+    return watermarks.lateness_for_shares(readings, feed.ORDER, list(shares))
+
+
 def fever_exposures(spark: SparkSession, tables: str, reach_ms: int = 600_000) -> DataFrame:
     """Readings without fever at a site that had a fever up to ``reach_ms`` earlier, with the latest such fever.
 
@@ -109,6 +115,27 @@ SELECT topic, id, CAST(broker_ts AS DATE) AS day, count(*) AS readings, count(*)
 FROM marked GROUP BY ALL HAVING count(*) FILTER (behind >= 0) > 0
 """
 
+DELAY_CHOICE_SQL = f"""
+WITH {_ALL_READINGS},
+marked AS (
+  SELECT topic, max("timestamp") OVER (
+    PARTITION BY topic ORDER BY {ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)::HUGEINT - "timestamp" + 1 AS behind
+  FROM readings
+),
+ranked AS (
+  SELECT topic, greatest(coalesce(behind, 0), 0) AS needed, row_number() OVER (PARTITION BY topic ORDER BY needed) AS place,
+         count(*) OVER (PARTITION BY topic) AS readings
+  FROM marked
+),
+chosen AS (
+  SELECT topic, share, readings, min(needed) AS lateness_ms
+  FROM ranked, (SELECT unnest([900, 950, 990, 999]) AS share) WHERE place * 1000 >= share * readings GROUP BY ALL
+)
+SELECT topic, share, readings, CAST(lateness_ms AS DECIMAL(20, 0)) AS lateness_ms,
+       (SELECT count(*) FROM ranked r WHERE r.topic = c.topic AND r.needed > c.lateness_ms) AS late
+FROM chosen c
+"""
+
 FEVER_EXPOSURES_SQL = f"""
 WITH {STRICT_ALL_TOPICS},
 sited AS (

@@ -1,14 +1,15 @@
 """Consumer-group positions: resuming from committed offsets and measuring lag.
 
 Committed offsets are one small row per (group, topic, partition); they are
-joined to the messages, never collected, so any number of partitions works.
+joined to stored messages. Only a live topic's start is collected, as its source takes it as text.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.sources.feed import dedup_messages
@@ -22,12 +23,50 @@ def resume_from_committed(
     A partition without a commit starts at the latest position, so it yields
     nothing.  Redelivered copies count once; values are returned unchanged.
     """
+    return dedup_messages(from_commits(messages, offsets, group, topic))
+
+
+def from_commits(messages: DataFrame, offsets: DataFrame, group: str, topic: str) -> DataFrame:
+    """Messages at or after the group's commits, redelivered copies included.
+
+    ``messages`` may be a stream of a topic that is stored as files; it keeps no state.
+    """
     commits = offsets.where((F.col("group_id") == group) & (F.col("topic") == topic)).select(
         "topic", "partition", "committed_offset"
     )
     resumed = messages.where(F.col("topic") == topic).join(commits, ["topic", "partition"], "inner")
-    return dedup_messages(
-        resumed.where(F.col("offset") >= F.col("committed_offset")).drop("committed_offset")
+    return resumed.where(F.col("offset") >= F.col("committed_offset")).select(messages.columns)
+
+
+def starting_offsets(offsets: DataFrame, group: str, topic: str, partitions: int) -> str:
+    """Where a group starts in each partition of ``topic``, as the topic source's ``startingOffsets``.
+
+    That is the highest commit, or the latest position (-1) without one. The source wants
+    every partition named, hence the number of ``partitions``.
+    """
+    commits = latest_commits(offsets.where((F.col("group_id") == group) & (F.col("topic") == topic))).collect()  # a row for each partition
+    found = {r["partition"]: r["committed_offset"] for r in commits}
+    return json.dumps({topic: {str(p): found.get(p, -1) for p in range(partitions)}})
+
+
+def topic_stream(
+    spark: SparkSession, servers: str, offsets: DataFrame, group: str, topic: str, partitions: int, options: dict[str, str] | None = None
+) -> DataFrame:
+    """A stream of a Kafka topic from the group's commits on; needs the Spark Kafka connector.
+
+    The commits count when the stream first starts; later its own checkpoint does. The
+    columns are those of a stored topic, so that all jobs on messages take the stream.
+    """
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    reader = reader.option("startingOffsets", starting_offsets(offsets, group, topic, partitions)).options(**(options or {}))
+    return topic_messages(reader.load())
+
+
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Records of the topic source as messages: broker time, key and value as text."""
+    return records.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"),
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"),
     )
 
 
