@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from string import punctuation
 
 import numpy as np
@@ -50,36 +51,49 @@ class WordEncoder:
             self.sizes = np.zeros(1 + max(model["vocab"].values()), np.int64)
             for token, i in model["vocab"].items():  # one character stands for each byte
                 self.sizes[i] = len(token)
-        self.memo: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
+        self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        self.memo.update(dict.fromkeys(words))
-        # punctuation after a letter or digit always starts a token, so it is encoded apart
-        stems = {w: w.rstrip(punctuation) for w in words if w and not w[-1].isspace()}
-        stems = {w: stem if stem[-1:].isalnum() else w for w, stem in stems.items()}
-        new = [w for w in dict.fromkeys(stems.values()) if self.memo.get(w) is None]
-        groups = [new[i : i + 200] for i in range(0, len(new), 200)]
-        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([f" {' '.join(g)}" for g in groups], add_special_tokens=False)):
-            ids = np.array(encoded.ids, "<u4")
-            ends = np.cumsum([1 + len(w.encode()) for w in group])
+        """Adds distinct words to the memo, but for empty ones and those that end in white space."""
+        memo, new, marked = self.memo, [], []
+        for word in words:
+            if word[-1:].isalnum():
+                new.append(word)
+            elif word and not word[-1].isspace():
+                # punctuation after a letter or digit always starts a token, so it is encoded apart
+                stem = word.rstrip(punctuation)
+                if len(stem) < len(word) and stem[-1:].isalnum():
+                    marked.append((word, stem))
+                else:
+                    new.append(word)
+        new = list(dict.fromkeys(new + [stem for _, stem in marked if stem not in memo]))
+        if new:
+            groups = [f" {' '.join(new[i : i + 100])}" for i in range(0, len(new), 100)]
+            encoded = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4")
+            ends = np.cumsum(pc.binary_length(pa.array(new, pa.large_string())).to_numpy() + 1)
             cuts = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()]
-            data = ids.tobytes()
-            self.memo.update(zip(group, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
-        ends = {w: w[len(stem) :] for w, stem in stems.items() if len(stem) < len(w)}
-        marks = {end: self._whole(end) for end in set(ends.values())}
-        self.memo.update((w, self.memo[stems[w]] + marks[end]) for w, end in ends.items())
+            memo.update(zip(new, map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:]))))
+        marks: dict[str, bytes] = {}
+        for word, stem in marked:
+            end = word[len(stem) :]
+            if end not in marks:
+                marks[end] = self._whole(end)
+            memo[word] = memo[stem] + marks[end]
 
     def _ids_of(self, words: list[str]) -> list[bytes | None]:
         """The ids of each word after a space; None for a word that can't be encoded by itself."""
         if len(self.memo) > MEMO_WORDS // 2:
             self.older, self.memo = self.memo, {}
         new = [w for w in words if w not in self.memo]
-        self.memo.update((w, self.older[w]) for w in new if w in self.older)
-        self._learn([w for w in new if w not in self.older])
+        if self.older:
+            self.memo.update((w, self.older[w]) for w in new if w in self.older)
+            new = [w for w in new if w not in self.older]
+        self._learn(new)
         return list(map(self.memo.get, words))
 
     def _block(self, texts: list[str]) -> Iterator[bytes]:
