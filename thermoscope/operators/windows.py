@@ -2,9 +2,10 @@
 
 Time windows are aligned to the epoch and half-open.  Sliding windows whose
 size is a multiple of the slide are computed from slide-sized panes: rows are
-first combined per (key, pane) with map-side partial aggregation, and only the
-panes are fanned out to the ``size / slide`` windows containing them.  A one
-hour window every minute therefore expands panes sixty-fold, not rows.
+first combined per (key, pane) with map-side partial aggregation.  The panes of
+a stretch of time then meet in one task, which finds the windows where the set
+of panes changes and repeats each of them up to the next change.  A one hour
+window every minute therefore shuffles each pane about once, not sixty times.
 
 Count windows number each key's rows in arrival order with the hot-key-safe
 :func:`thermoscope.operators.running.running`.
@@ -12,7 +13,7 @@ Count windows number each key's rows in arrival order with the hot-key-safe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoscope.operators.running import Count, First, Max, running
@@ -20,6 +21,9 @@ from thermoscope.operators.running import Count, First, Max, running
 MS = 1000
 US = 1000 * 1000
 
+#: window sizes in the stretch of time whose sliding windows one task computes
+SIZES_PER_STRETCH = 24
+
 
 # ----------------------------------------------------------------------------
 # summaries: (partial, merge, final) triples so that panes can be combined
@@ -62,6 +66,34 @@ def _finish(df: DataFrame) -> DataFrame:
     return df.select(*front, "timestamp", "name", "temperature", "location")
 
 
+def _slide(panes: DataFrame, key: str, how: dict[str, str], size_us: int, slide_us: int) -> DataFrame:
+    """Combines panes to all windows that hold one; ``_start`` is the window's start.
+
+    A window has the same panes as the one before it unless a pane enters or leaves, so the
+    summaries are computed only at these starts.
+    """
+    merge = {"max": F.max, "min": F.min, "sum": F.sum}
+    stretch_us = SIZES_PER_STRETCH * size_us
+    pane, stretch = F.col("_pane"), F.col("_stretch")
+    first_start = pane - F.lit(size_us - slide_us)
+    stretches = F.array_distinct(F.array(*(at - F.pmod(at, F.lit(stretch_us)) for at in (first_start, pane))))
+    near = panes.withColumn("_stretch", F.explode(stretches)).repartition(key, "_stretch")
+    enters_leaves = F.array_distinct(F.array(F.greatest(first_start, stretch), pane, pane + F.lit(slide_us)))
+    changes = near.withColumn("_start", F.explode(enters_leaves)).withColumn("_held", F.col("_start").eqNullSafe(pane))
+    changes = changes.groupBy(key, "_stretch", "_start").agg(
+        F.max("_held").alias("_held"), *[merge[h](F.when(F.col("_held"), F.col(name))).alias(name) for name, h in how.items()]
+    )
+    along = Window.partitionBy(key, "_stretch").orderBy("_start")
+    inside = along.rangeBetween(0, size_us - slide_us)
+    runs = changes.select(
+        key, "_start", F.least(F.lead("_start").over(along), stretch + F.lit(stretch_us)).alias("_next"),
+        F.max("_held").over(inside).alias("_held"), *[merge[h](name).over(inside).alias(name) for name, h in how.items()],
+    )
+    runs = runs.where(F.col("_held") & (F.col("_start").isNull() | (F.col("_start") < F.col("_next"))))
+    starts = F.sequence(F.col("_start"), F.col("_next") - F.lit(slide_us), F.lit(slide_us))
+    return runs.select(key, F.explode_outer(starts).alias("_start"), *how)
+
+
 def time_window_summary(
     readings: DataFrame,
     key: str,
@@ -87,12 +119,7 @@ def time_window_summary(
         if k == 1:
             windows = panes.withColumnRenamed("_pane", "_start")
         else:
-            fanned = panes.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
-            fanned = fanned.withColumn("_start", F.col("_pane") - F.col("_i").cast("bigint") * F.lit(slide_us))
-            merge = {"max": F.max, "min": F.min, "sum": F.sum}
-            windows = fanned.groupBy(key, "_start").agg(
-                *[merge[how](F.col(name)).alias(name) for name, (_, how) in summary.items()]
-            )
+            windows = _slide(panes, key, {name: how for name, (_, how) in summary.items()}, size_us, slide_us)
     else:
         k = -(-size_s // slide_s)
         base = us - F.pmod(us, F.lit(slide_us))
