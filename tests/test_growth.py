@@ -1,8 +1,10 @@
 """What a job shuffles and what one task holds must not outgrow the table."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from thermoscope.operators import windows
+from thermoscope.operators import buckets, windows
+from thermoscope.operators.running import Best, Count, running
 
 
 def plan_of(df):
@@ -10,6 +12,19 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def small_buckets(monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
+
+
+@pytest.fixture
+def rows(spark):
+    """400 readings: one busy sensor, several small ones, and some without an id."""
+    ids = [None if i % 20 == 0 else "hot" if i % 4 else f"k{i % 7}" for i in range(400)]
+    data = [(i, k, 1000 * i + 90_000 * (i // 50), float((i * 37) % 101)) for i, k in enumerate(ids)]
+    return spark.createDataFrame(data, "seq long, id string, timestamp long, temperature double")
+
+
 def test_sliding_windows_are_repeated_after_the_last_shuffle(spark):
     # readings around the midnights at which stretches of time meet
     minutes = [0, 1, 59, 60, 1439, 1440, 1441, 2879, 2938, 4000]
@@ -21,3 +36,15 @@ def test_sliding_windows_are_repeated_after_the_last_shuffle(spark):
     assert found == {(s, max(ms), float(max(m % 7 for m in ms))) for s, ms in held.items() if ms}
     plan = plan_of(out)
     assert "Exchange" not in plan[: plan.index("Generate")]
+
+
+def test_larger_tables_get_more_buckets(rows, small_buckets):
+    _, gathered = buckets.with_buckets(rows, ["id"], ["seq"], 2)
+    assert gathered.rdd.getNumPartitions() > 30
+    assert max(r["count"] for r in gathered.groupBy("id", "_b").count().collect()) < 100
+
+
+def test_running_aggregates_in_many_buckets(rows, small_buckets):
+    aggs = {"readings": Count(), "best": Best(F.col("seq"), F.col("temperature"))}
+    one, many = (running(rows, ["id"], ["seq"], aggs, splits=n).orderBy("seq").collect() for n in (1, 2))
+    assert len(one) == 400 and one == many

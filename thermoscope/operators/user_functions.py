@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from thermoscope.operators.buckets import with_buckets
 from thermoscope.session import splits as default_splits
@@ -118,24 +118,57 @@ def user_process(df: DataFrame, route: Callable[[pd.DataFrame], pd.Series], outp
     return {name: routed.where(F.col("_output") == name).drop("_output") for name in outputs}
 
 
-def _fold_in_order(df, key, order, fields, reducer, out_schema, tasks) -> DataFrame:
-    rest = [c for c in df.columns if c not in fields]
+def _changes(record: dict[str, Any], group: list[str], current: tuple | None) -> tuple[tuple, bool]:
+    here = tuple(record[g] for g in group)
+    return here, here != current
+
+
+def _fold_in_order(df, group, order, fields, reducer, out_schema) -> DataFrame:
+    """Folds rows whose groups lie whole in partitions; ``_before``, if given, is what a group starts from."""
+    rest = [c for c in df.columns if c not in (*fields, "_b", "_divided", "_before")]
     schema = StructType([df.schema[c] for c in rest] + [out_schema[f] for f in fields])
-    arrow_schema = to_arrow_schema(schema)
+    types = [to_arrow_schema(out_schema).field(f).type for f in fields]
+    needed = [c for c in df.columns if c in (*group, *fields, "_before")]
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current: Any = object()
-        acc: dict[str, Any] = {}
+        current: tuple | None = None
+        acc: dict[str, Any] | None = None
         for batch in batches:
             out = []
+            for record in batch.select(needed).to_pylist():
+                current, starts = _changes(record, group, current)
+                if starts:
+                    acc = record.get("_before")
+                row = {f: record[f] for f in fields}
+                acc = row if acc is None else reducer(acc, row)
+                out.append(acc)
+            results = [pa.array([acc[f] for acc in out], type=t) for f, t in zip(fields, types)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *results], names=[*rest, *fields])
+
+    return df.sortWithinPartitions(*group, *order).mapInArrow(fold, schema)
+
+
+def _bucket_results(df, group, order, fields, reducer, out_schema) -> DataFrame:
+    """One row for each group, with the result of all its rows in ``_result``."""
+    schema = StructType([*(df.schema[g] for g in group), StructField("_result", out_schema)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current: tuple | None = None
+        acc: dict[str, Any] = {}
+        for batch in batches:
+            done = []
             for record in batch.to_pylist():
                 row = {f: record[f] for f in fields}
-                acc = reducer(acc, row) if record[key] == current else row
-                current = record[key]
-                out.append({**{c: record[c] for c in rest}, **acc})
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                here, starts = _changes(record, group, current)
+                if starts and current is not None:
+                    done.append({**dict(zip(group, current)), "_result": acc})
+                current, acc = here, row if starts else reducer(acc, row)
+            yield pa.RecordBatch.from_pylist(done, schema=arrow_schema)
+        if current is not None:
+            yield pa.RecordBatch.from_pylist([{**dict(zip(group, current)), "_result": acc}], schema=arrow_schema)
 
-    return df.repartition(tasks, key).sortWithinPartitions(key, *order).mapInArrow(fold, schema)
+    return df.sortWithinPartitions(*group, *order).select(*group, *fields).mapInArrow(total, schema)
 
 
 def user_reduce(
@@ -152,80 +185,34 @@ def user_reduce(
 
     Emits, for every row, the key's result so far in the ``fields`` of ``schema``.
     By default a key's rows pass through one task in order, which holds only the
-    result so far.  State that the reducer is ``associative`` to split hot keys: rows get deterministic range buckets of (key, order); each bucket folds its
-    rows in order, the buckets' totals are folded per key (at most ``splits`` per key),
-    and each row's result is ``reducer(prefix of earlier buckets, local result)``.
+    result so far.  State that the reducer is ``associative`` to split hot keys: rows
+    get deterministic range buckets of (key, order), and each bucket folds its rows in
+    order.  For the few keys that lie in several buckets, the buckets' results are found
+    first and folded per key, so that each bucket starts from the result of the earlier ones.
     Associativity is what lets a hot key be split; the reducers this library
     ships (max, min, first, last) all are.
     """
     n = default_splits(df.sparkSession, splits)
-    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    keep = [c for c in df.columns]
+    out_schema = _struct(schema)
     if not associative:
-        return _fold_in_order(df, key, order, fields, reducer, out_schema, n)
-    staged = (
-        with_buckets(df, [key, *order], n, "_b")
-        .repartition(n, key, "_b")
-        .sortWithinPartitions(key, "_b", *order)
-    )
-    acc_fields = [f"_a_{f}" for f in fields]
-    local_schema = StructType(
-        staged.schema.fields
-        + [StructType.fromDDL(f"{a} {out_schema[f].dataType.simpleString()}").fields[0] for a, f in zip(acc_fields, fields)]
-    )
-
-    local_arrow = to_arrow_schema(local_schema)
-
-    def fold_local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key: Any = object()
-        acc: dict[str, Any] | None = None
-        for batch in batches:
-            out: list[dict[str, Any]] = []
-            for record in batch.to_pylist():
-                row = {f: record[f] for f in fields}
-                if (record[key], record["_b"]) != current_key:
-                    current_key, acc = (record[key], record["_b"]), row
-                else:
-                    acc = reducer(acc, row)
-                out.append({**record, **{a: acc[f] for a, f in zip(acc_fields, fields)}})
-            yield pa.RecordBatch.from_pylist(out, schema=local_arrow)
-
-    local = staged.mapInArrow(fold_local, local_schema)
-    order_struct = F.struct(*[F.col(c) for c in order])
-    tails = local.groupBy(key, "_b").agg(F.max_by(F.struct(*acc_fields), order_struct).alias("_t")).select(
-        key, "_b", *[F.col("_t")[a].alias(a) for a in acc_fields]
-    )
-    prefix_schema = StructType(
-        [tails.schema[key], tails.schema["_b"]]
-        + [StructType.fromDDL(f"_p_{f} {out_schema[f].dataType.simpleString()}").fields[0] for f in fields]
-        + [StructType.fromDDL("_has boolean").fields[0]]
-    )
-
-    prefix_arrow = to_arrow_schema(prefix_schema)
-
-    def fold_prefix(group: pa.Table) -> pa.Table:
+        return _fold_in_order(df.repartition(n, key), [key], order, fields, reducer, out_schema)
+    bucketed, gathered = with_buckets(df, [key], order, n, "_b", "_divided")
+    if gathered is bucketed:
+        gathered = bucketed.repartition(n, key, "_b")
+    group = [key, "_b"]
+    results = _bucket_results(gathered.where("_divided"), group, order, fields, reducer, out_schema)
+    before_schema = StructType([StructField("_key", df.schema[key].dataType), StructField("_kb", results.schema["_b"].dataType), StructField("_before", out_schema)])
+    before_arrow = to_arrow_schema(before_schema)
+
+    def before(parts: pa.Table) -> pa.Table:
         acc: dict[str, Any] | None = None
         rows = []
-        for record in sorted(group.to_pylist(), key=lambda r: r["_b"]):
-            rows.append({key: record[key], "_b": record["_b"], "_has": acc is not None,
-                         **{f"_p_{f}": (acc[f] if acc is not None else None) for f in fields}})
-            total = {f: record[a] for a, f in zip(acc_fields, fields)}
-            acc = total if acc is None else reducer(acc, total)
-        return pa.Table.from_pylist(rows, schema=prefix_arrow)
-
-    prefix = tails.groupBy(key).applyInArrow(fold_prefix, prefix_schema)
-    joined = local.join(prefix, [key, "_b"], "inner")
-    final_schema = StructType([joined.schema[c] for c in keep if c not in fields] + [out_schema[f] for f in fields])
-    final_arrow = to_arrow_schema(final_schema)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for record in batch.to_pylist():
-                result = {f: record[a] for a, f in zip(acc_fields, fields)}
-                if record["_has"]:
-                    result = reducer({f: record[f"_p_{f}"] for f in fields}, result)
-                out.append({**{c: record[c] for c in keep if c not in fields}, **result})
-            yield pa.RecordBatch.from_pylist(out, schema=final_arrow)
-
-    return joined.mapInArrow(finish, final_schema)
+        for part in sorted(parts.to_pylist(), key=lambda r: r["_b"]):
+            rows.append({"_key": part[key], "_kb": part["_b"], "_before": acc})
+            acc = part["_result"] if acc is None else reducer(acc, part["_result"])
+        return pa.Table.from_pylist(rows, schema=before_arrow)
+
+    earlier = results.groupBy(key).applyInArrow(before, before_schema)
+    same_bucket = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_b") == F.col("_kb"))
+    started = gathered.join(F.broadcast(earlier), same_bucket, "left").drop("_key", "_kb")
+    return _fold_in_order(started, group, order, fields, reducer, out_schema)
