@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from thermoscope.operators import buckets, windows
+from thermoscope.operators import buckets, sessions, user_functions, windows
 from thermoscope.operators.running import Best, Count, running
 
 
@@ -48,3 +48,17 @@ def test_running_aggregates_in_many_buckets(rows, small_buckets):
     aggs = {"readings": Count(), "best": Best(F.col("seq"), F.col("temperature"))}
     one, many = (running(rows, ["id"], ["seq"], aggs, splits=n).orderBy("seq").collect() for n in (1, 2))
     assert len(one) == 400 and one == many
+
+
+def test_sessions_in_many_buckets(rows, small_buckets):
+    one, many = ({tuple(r) for r in sessions.sessions(rows, gap=60_000, splits=n).collect()} for n in (1, 2))
+    assert one == many and sum(r[3] for r in many) == 400
+
+
+def test_associative_reducer_folds_only_divided_keys_twice(rows, small_buckets):
+    add = lambda acc, row: {"temperature": acc["temperature"] + row["temperature"]}
+    one, many = (
+        user_functions.user_reduce(rows, "id", ["seq"], ["temperature"], add, "temperature double", n, associative) for n, associative in ((1, False), (2, True))
+    )
+    assert {tuple(r) for r in one.collect()} == {tuple(r) for r in many.select(one.columns).collect()}
+    assert plan_of(many).count("MapInArrow") == 2
