@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from thermoscope.operators import buckets, sessions, user_functions, windows
+from thermoscope.operators import buckets, sessions, user_functions, watermarks, windows
 from thermoscope.operators.running import Best, Count, running
 
 
@@ -62,3 +62,18 @@ def test_associative_reducer_folds_only_divided_keys_twice(rows, small_buckets):
     )
     assert {tuple(r) for r in one.collect()} == {tuple(r) for r in many.select(one.columns).collect()}
     assert plan_of(many).count("MapInArrow") == 2
+
+
+def test_corrections_shuffle_each_reading_once(rows):
+    readings = rows.withColumns({"name": F.lit("n"), "location": F.lit("p")}).withColumn("timestamp", F.col("timestamp") - F.when(F.col("seq") % 9 == 0, 40_000).otherwise(0))
+    marked = watermarks.assign_watermark(readings.where("id IS NOT NULL"), ["seq"], splits=1)
+    for size, slide in ((15000, 5000), (15000, 4000)):
+        every = watermarks.event_time_windows(marked, size, slide)
+        published = watermarks.window_peaks(every, ["seq"])
+        corrections = watermarks.window_corrections(marked, published, ["seq"], size, slide)
+        assert "LeftSemi" not in plan_of(corrections)
+        columns = ["id", "window_start", "timestamp", "name", "temperature", "location"]
+        kept = published.join(corrections, ["id", "window_start"], "left_anti").select(columns)
+        whole = watermarks.window_peaks(every.withColumn("counted", F.lit(True)), ["seq"]).select(columns)
+        assert {tuple(r) for r in kept.union(corrections.select(columns)).collect()} == {tuple(r) for r in whole.collect()}
+        assert corrections.count() > 0
