@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.operators import buckets, sessions, user_functions, watermarks, windows
 from thermoscope.operators.running import Best, Count, running
+from thermoscope.streaming.replay import cut
 
 
 def plan_of(df):
@@ -64,6 +65,19 @@ def test_associative_reducer_folds_only_divided_keys_twice(rows, small_buckets):
     assert plan_of(many).count("MapInArrow") == 2
 
 
+def test_messages_are_not_shuffled_by_topic_to_cut_them(spark):
+    messages = spark.range(100).select(F.lit("t").alias("topic"), F.timestamp_seconds("id").alias("broker_ts"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        parts = cut(messages, 4)
+        assert "SortMergeJoin" not in plan_of(parts)
+        assert parts.select("slice").distinct().count() == 4
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_corrections_shuffle_each_reading_once(rows):
     readings = rows.withColumns({"name": F.lit("n"), "location": F.lit("p")}).withColumn("timestamp", F.col("timestamp") - F.when(F.col("seq") % 9 == 0, 40_000).otherwise(0))
     marked = watermarks.assign_watermark(readings.where("id IS NOT NULL"), ["seq"], splits=1)
