@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.operators import buckets, sessions, user_functions, watermarks, windows
 from thermoscope.operators.running import Best, Count, running
+from thermoscope.streaming import summaries
 from thermoscope.streaming.replay import cut
 
 
@@ -91,3 +92,15 @@ def test_corrections_shuffle_each_reading_once(rows):
         whole = watermarks.window_peaks(every.withColumn("counted", F.lit(True)), ["seq"]).select(columns)
         assert {tuple(r) for r in kept.union(corrections.select(columns)).collect()} == {tuple(r) for r in whole.collect()}
         assert corrections.count() > 0
+
+
+def test_summaries_are_not_shuffled_for_the_latest_timestamp_of_the_topic(rows, monkeypatch):
+    seen = []
+    monkeypatch.setattr(summaries, "running", lambda df, *args, **more: seen.append(set(df.columns)) or running(df, *args, **more))
+    readings = rows.select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("seq").alias("offset"), F.timestamp_seconds("seq").alias("broker_ts"),
+        "id", "timestamp", F.lit("n").alias("name"), "temperature", F.lit("p").alias("location"),
+    )
+    out = summaries.flat(summaries.summarise(readings, splits=3)).orderBy("offset").collect()
+    assert not any(columns & set(summaries.summaries()) for columns in seen)
+    assert [r["topic_timestamp"] for r in out] == [None, *(1000 * i + 90_000 * (i // 50) for i in range(399))]
