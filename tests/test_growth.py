@@ -46,6 +46,16 @@ def test_larger_tables_get_more_buckets(rows, small_buckets):
     assert max(r["count"] for r in gathered.groupBy("id", "_b").count().collect()) < 100
 
 
+def test_only_keys_in_several_buckets_are_searched_for_them(rows, small_buckets):
+    bucketed, _ = buckets.with_buckets(rows, ["id"], ["seq"], 2)
+    found = {}
+    for r in bucketed.collect():
+        found.setdefault((r["id"], r["_divided"]), set()).add(r["_b"])
+    assert len(found) == len({key for key, _ in found}) == 9
+    assert all(divided or numbers == {0} for (_, divided), numbers in found.items())
+    assert len(found["hot", True]) > 10 and len(found[None, True]) > 1
+
+
 def test_running_aggregates_in_many_buckets(rows, small_buckets):
     aggs = {"readings": Count(), "best": Best(F.col("seq"), F.col("temperature"))}
     one, many = (running(rows, ["id"], ["seq"], aggs, splits=n).orderBy("seq").collect() for n in (1, 2))

@@ -4,7 +4,10 @@ import math
 import os
 import statistics
 
-from thermoscope.operators import user_windows
+import pyarrow as pa
+import pytest
+
+from thermoscope.operators import user_functions, user_windows
 from thermoscope.plans import custom, feed
 
 
@@ -19,6 +22,15 @@ def test_user_reduce_equals_rolling_latest_max(spark, data_dir):
     assert a == b
 
 
+@pytest.mark.parametrize("values, kind", [
+    ([1, None, 1 << 62], pa.int64()), ([1, (1 << 62) + 1], pa.int64()), ([0.5, None, -0.0], pa.float64()), (["a", None, "雲"], pa.string()),
+    ([True, None], pa.bool_()), ([{"x": 1}, None], pa.struct([("x", pa.int32())])), ([], pa.string()),
+])
+def test_reducers_get_plain_python_values(values, kind):
+    found = user_functions._values(pa.array(values, type=kind))
+    assert [(type(v), str(v)) for v in found] == [(type(v), str(v)) for v in values]
+
+
 def test_user_process_matches_side_output(spark, data_dir):
     tables = os.path.join(data_dir, "odd")
     a = {(r.topic, r.partition, r.offset): r.output for r in custom.user_process(spark, tables).collect()}
