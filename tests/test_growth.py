@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.operators import buckets, sessions, user_functions, watermarks, windows
 from thermoscope.operators.running import Best, Count, running
+from thermoscope.sources import feed as messages_of
 from thermoscope.streaming import summaries
 from thermoscope.streaming.replay import cut
 
@@ -56,6 +57,26 @@ def test_only_keys_in_several_buckets_are_searched_for_them(rows, small_buckets)
     assert len(found["hot", True]) > 10 and len(found[None, True]) > 1
 
 
+def test_messages_are_compared_in_more_tasks_in_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(messages_of, "MESSAGES_PER_TASK", 10)
+    # made-up readings, each delivered twice
+    line = F.concat(F.lit("s"), F.col("id") % 3, F.lit(",5,n,36.5,p"))
+    once = spark.range(300).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("broker_ts"), line.alias("value"))
+    readings = messages_of.parse_readings(once.union(once), topic=None)
+    plan = plan_of(readings)
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange") :]
+    assert readings.rdd.getNumPartitions() == 60
+    assert readings.count() == 300
+
+
+def test_sessions_carry_only_what_they_summarise(rows, monkeypatch):
+    seen = []
+    inner = buckets.with_buckets
+    monkeypatch.setattr(sessions, "with_buckets", lambda df, *args: seen.append(set(df.columns)) or inner(df, *args))
+    sessions.sessions(rows.withColumn("location", F.lit("p")), splits=2)
+    assert seen == [{"id", "timestamp", "temperature"}]
+
+
 def test_running_aggregates_in_many_buckets(rows, small_buckets):
     aggs = {"readings": Count(), "best": Best(F.col("seq"), F.col("temperature"))}
     one, many = (running(rows, ["id"], ["seq"], aggs, splits=n).orderBy("seq").collect() for n in (1, 2))

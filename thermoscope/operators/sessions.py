@@ -27,7 +27,7 @@ def sessions(
     """One row per session: session_start, session_end (last + gap), readings, temperature (max, NaN wins)."""
     n = default_splits(readings.sparkSession, splits)
     t = F.col(time_col)
-    _, gathered = with_buckets(readings, [key], [time_col], n, "_b", "_divided")
+    _, gathered = with_buckets(readings.select(key, time_col, "temperature"), [key], [time_col], n, "_b", "_divided")
     columns = [key, "session_start", "session_end", "readings", "temperature"]
 
     def inside(rows: DataFrame) -> DataFrame:
