@@ -77,6 +77,14 @@ def test_sessions_carry_only_what_they_summarise(rows, monkeypatch):
     assert seen == [{"id", "timestamp", "temperature"}]
 
 
+def test_sliding_counts_carry_only_what_they_summarise(rows, monkeypatch):
+    seen = []
+    monkeypatch.setattr(windows, "running", lambda df, *args, **more: seen.append(set(df.columns)) or running(df, *args, **more))
+    wide = rows.withColumns({"name": F.lit("n"), "location": F.lit("p"), "topic": F.lit("t")})
+    windows.count_window_sliding(wide, 10, 5, ["seq"], splits=2)
+    assert seen == [{"id", "seq", "timestamp", "name", "temperature", "location"}]
+
+
 def test_running_aggregates_in_many_buckets(rows, small_buckets):
     aggs = {"readings": Count(), "best": Best(F.col("seq"), F.col("temperature"))}
     one, many = (running(rows, ["id"], ["seq"], aggs, splits=n).orderBy("seq").collect() for n in (1, 2))

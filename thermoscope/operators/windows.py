@@ -247,7 +247,8 @@ def count_window_sliding(
     Each row joins the ``ceil(n / slide)`` windows ending at the multiples of
     ``slide`` in ``[r, r + n - 1]``; a window is kept only if its end row exists.
     """
-    numbered = number_rows(readings, [key], order, splits=splits)
+    needed = dict.fromkeys([key, *order, "timestamp", "name", "temperature", "location"])
+    numbered = number_rows(readings.select(*needed), [key], order, splits=splits)
     r = F.col("_r")
     first_end = F.ceil(r / F.lit(slide)).cast("bigint") * F.lit(slide)
     ends = F.sequence(first_end, r + F.lit(n - 1), F.lit(slide).cast("bigint"))
