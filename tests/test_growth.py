@@ -39,6 +39,20 @@ def test_sliding_windows_are_repeated_after_the_last_shuffle(spark):
     assert found == {(s, max(ms), float(max(m % 7 for m in ms))) for s, ms in held.items() if ms}
     plan = plan_of(out)
     assert "Exchange" not in plan[: plan.index("Generate")]
+    assert plan.count("Exchange") == 1
+
+
+def test_sliding_windows_keep_rows_without_key_or_time(spark):
+    rows = [("a", 0, 1, 36.0), ("a", 0, 1, 36.0), ("a", 70, 2, float("nan")), (None, 70, 3, None), (None, 70, 4, 37.0), ("a", None, 5, 38.0), ("a", None, 6, 35.0)]
+    rows = spark.createDataFrame(rows, "id string, second long, timestamp long, temperature double")
+    readings = rows.withColumns({"broker_ts": F.timestamp_seconds("second"), "name": F.col("timestamp").cast("string"), "location": F.lit(None).cast("string")})
+    out = windows.time_window_summary(readings, "id", "broker_ts", 120, 60, order=["broker_ts", "timestamp"])
+    found = {(r[0], r[1], r[2], str(r[3]), r[4]) for r in out.select("id", F.unix_seconds("window_start"), "timestamp", "temperature", "name").collect()}
+    assert out.count() == len(found) == 6
+    assert found == {
+        ("a", -60, 1, "36.0", "1"), ("a", 0, 2, "nan", "1"), ("a", 60, 2, "nan", "2"),
+        (None, 0, 4, "37.0", "3"), (None, 60, 4, "37.0", "3"), ("a", None, 6, "38.0", "5"),
+    }
 
 
 def test_larger_tables_get_more_buckets(rows, small_buckets):

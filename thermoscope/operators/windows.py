Shuffle each reading once for sliding_peak_1h_1m

Symptom: sliding_peak_1h_1m shuffled 414 MB for 0.09 GB of input.
Evidence: Readings were shuffled by sensor and minute to combine them, then the combined minutes again by sensor and day; 2.01 million readings became 1.86 million minutes, so the first step saved little.
Fix: Readings go straight to the task that computes the windows of their stretch of time, and are combined there. Stretches are 8 window sizes long instead of 24, so that a busy sensor is spread over more tasks.
Effect: at 1 GB of input CPU 2154 -> 1999 s, shuffle 4.38 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 87 -> 71 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 11142 -> 8646 s, shuffle 27.60 -> 18.96 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 5.33 GB, longest task 57 -> 47 s, peak JVM execution memory of a task 386 -> 604 MB; with hot keys, at 1 GB of input CPU 2064 -> 2132 s, shuffle 4.38 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 73 -> 83 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -1,11 +1,10 @@
 """Time windows, count windows and whole-window functions per key.
 
 Time windows are aligned to the epoch and half-open.  Sliding windows whose
-size is a multiple of the slide are computed from slide-sized panes: rows are
-first combined per (key, pane) with map-side partial aggregation.  The panes of
-a stretch of time then meet in one task, which finds the windows where the set
-of panes changes and repeats each of them up to the next change.  A one hour
-window every minute therefore shuffles each pane about once, not sixty times.
+size is a multiple of the slide are computed from slide-sized panes: a key's rows
+of a stretch of time meet in one task, which finds the windows where the set of
+panes changes and repeats each of them up to the next change.  A one hour window
+every minute therefore shuffles each row about once, not sixty times.
 
 Count windows number each key's rows in arrival order with the hot-key-safe
 :func:`thermoscope.operators.running.running`.
@@ -21,12 +20,13 @@ from thermoscope.operators.running import Count, First, Max, running
 MS = 1000
 US = 1000 * 1000
 
-#: window sizes in the stretch of time whose sliding windows one task computes
-SIZES_PER_STRETCH = 24
+#: Window sizes in the stretch of time whose sliding windows one task computes. Rows near the end of a stretch
+#: go to the next one too; shorter stretches repeat more rows, longer ones leave more of a busy key to one task.
+SIZES_PER_STRETCH = 8
 
 
 # ----------------------------------------------------------------------------
-# summaries: (partial, merge, final) triples so that panes can be combined
+# summaries: for each column its value in a row and how the values of rows, or of panes, are merged
 # ----------------------------------------------------------------------------
 
 
@@ -37,19 +37,19 @@ def _first_struct(order: list[str], fields: list[str]) -> Column:
 def peak_summary(order: list[str]) -> dict[str, tuple[Column, str]]:
     """Largest timestamp and temperature (NaN wins), name and location of the first row in ``order``."""
     return {
-        "timestamp": (F.max("timestamp"), "max"),
-        "temperature": (F.max("temperature"), "max"),
-        "_first": (F.min(_first_struct(order, ["name", "location"])), "min"),
+        "timestamp": (F.col("timestamp"), "max"),
+        "temperature": (F.col("temperature"), "max"),
+        "_first": (_first_struct(order, ["name", "location"]), "min"),
     }
 
 
 def first_last_summary(order: list[str]) -> dict[str, tuple[Column, str]]:
     """Smallest timestamp, first row's name, largest temperature (NaN wins), last row's location."""
     return {
-        "timestamp": (F.min("timestamp"), "min"),
-        "temperature": (F.max("temperature"), "max"),
-        "_first": (F.min(_first_struct(order, ["name"])), "min"),
-        "_last": (F.max(_first_struct(order, ["location"])), "max"),
+        "timestamp": (F.col("timestamp"), "min"),
+        "temperature": (F.col("temperature"), "max"),
+        "_first": (_first_struct(order, ["name"]), "min"),
+        "_last": (_first_struct(order, ["location"]), "max"),
     }
 
 
@@ -66,32 +66,39 @@ def _finish(df: DataFrame) -> DataFrame:
     return df.select(*front, "timestamp", "name", "temperature", "location")
 
 
-def _slide(panes: DataFrame, key: str, how: dict[str, str], size_us: int, slide_us: int) -> DataFrame:
-    """Combines panes to all windows that hold one; ``_start`` is the window's start.
+MERGE = {"max": F.max, "min": F.min, "sum": F.sum}
+
+
+def _merged(summary: dict[str, tuple[Column, str]]) -> list[Column]:
+    return [MERGE[how](value).alias(name) for name, (value, how) in summary.items()]
+
+
+def _slide(readings: DataFrame, key: str, at: Column, summary: dict[str, tuple[Column, str]], size_us: int, slide_us: int) -> DataFrame:
+    """Summarises rows in all windows that hold them; ``at`` is a row's time, ``_start`` the window's start.
 
     A window has the same panes as the one before it unless a pane enters or leaves, so the
     summaries are computed only at these starts.
     """
-    merge = {"max": F.max, "min": F.min, "sum": F.sum}
-    stretch_us = SIZES_PER_STRETCH * size_us
-    pane, stretch = F.col("_pane"), F.col("_stretch")
-    first_start = pane - F.lit(size_us - slide_us)
-    stretches = F.array_distinct(F.array(*(at - F.pmod(at, F.lit(stretch_us)) for at in (first_start, pane))))
-    near = panes.withColumn("_stretch", F.explode(stretches)).repartition(key, "_stretch")
+    stretch_us, reach_us = SIZES_PER_STRETCH * size_us, size_us - slide_us
+    pane, stretch = at - F.pmod(at, F.lit(slide_us)), F.col("_stretch")
+    first_start = pane - F.lit(reach_us)
+    stretches = F.array_distinct(F.array(*(start - F.pmod(start, F.lit(stretch_us)) for start in (first_start, pane))))
+    near = readings.withColumn("_stretch", F.explode(stretches)).repartition(key, "_stretch")
     enters_leaves = F.array_distinct(F.array(F.greatest(first_start, stretch), pane, pane + F.lit(slide_us)))
     changes = near.withColumn("_start", F.explode(enters_leaves)).withColumn("_held", F.col("_start").eqNullSafe(pane))
-    changes = changes.groupBy(key, "_stretch", "_start").agg(
-        F.max("_held").alias("_held"), *[merge[h](F.when(F.col("_held"), F.col(name))).alias(name) for name, h in how.items()]
-    )
+    # only at its own pane's start does a row bring its values
+    values = [F.when(F.col("_held"), value).alias(name) for name, (value, _) in summary.items()]
+    merged = {"_held": (F.col("_held"), "max")} | {name: (F.col(name), how) for name, (_, how) in summary.items()}
+    changes = changes.select(key, "_stretch", "_start", "_held", *values).groupBy(key, "_stretch", "_start").agg(*_merged(merged))
     along = Window.partitionBy(key, "_stretch").orderBy("_start")
-    inside = along.rangeBetween(0, size_us - slide_us)
+    inside = along.rangeBetween(0, reach_us)
     runs = changes.select(
         key, "_start", F.least(F.lead("_start").over(along), stretch + F.lit(stretch_us)).alias("_next"),
-        F.max("_held").over(inside).alias("_held"), *[merge[h](name).over(inside).alias(name) for name, h in how.items()],
+        *[MERGE[how](value).over(inside).alias(name) for name, (value, how) in merged.items()],
     )
     runs = runs.where(F.col("_held") & (F.col("_start").isNull() | (F.col("_start") < F.col("_next"))))
     starts = F.sequence(F.col("_start"), F.col("_next") - F.lit(slide_us), F.lit(slide_us))
-    return runs.select(key, F.explode_outer(starts).alias("_start"), *how)
+    return runs.select(key, F.explode_outer(starts).alias("_start"), *summary)
 
 
 def time_window_summary(
@@ -112,14 +119,10 @@ def time_window_summary(
     summary = summary or peak_summary(order)
     us = F.unix_micros(F.col(time_col))
     slide_us, size_us = slide_s * US, size_s * US
-    if size_s % slide_s == 0:
-        pane = readings.withColumn("_pane", us - F.pmod(us, F.lit(slide_us)))
-        panes = pane.groupBy(key, "_pane").agg(*[agg.alias(name) for name, (agg, _) in summary.items()])
-        k = size_s // slide_s
-        if k == 1:
-            windows = panes.withColumnRenamed("_pane", "_start")
-        else:
-            windows = _slide(panes, key, {name: how for name, (_, how) in summary.items()}, size_us, slide_us)
+    if size_s == slide_s:
+        windows = readings.groupBy(key, (us - F.pmod(us, F.lit(slide_us))).alias("_start")).agg(*_merged(summary))
+    elif size_s % slide_s == 0:
+        windows = _slide(readings, key, us, summary, size_us, slide_us)
     else:
         k = -(-size_s // slide_s)
         base = us - F.pmod(us, F.lit(slide_us))
@@ -127,7 +130,7 @@ def time_window_summary(
             "_start", base - F.col("_i").cast("bigint") * F.lit(slide_us)
         )
         fanned = fanned.where(F.col("_start") + F.lit(size_us) > us)
-        windows = fanned.groupBy(key, "_start").agg(*[agg.alias(name) for name, (agg, _) in summary.items()])
+        windows = fanned.groupBy(key, "_start").agg(*_merged(summary))
     out = windows.select(
         key,
         F.timestamp_micros(F.col("_start")).alias("window_start"),
