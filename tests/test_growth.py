@@ -157,3 +157,18 @@ def test_summaries_are_not_shuffled_for_the_latest_timestamp_of_the_topic(rows,
     out = summaries.flat(summaries.summarise(readings, splits=3)).orderBy("offset").collect()
     assert not any(columns & set(summaries.summaries()) for columns in seen)
     assert [r["topic_timestamp"] for r in out] == [None, *(1000 * i + 90_000 * (i // 50) for i in range(399))]
+
+
+def test_event_time_windows_are_repeated_after_the_last_shuffle(rows):
+    # some readings come twice, some late, and one has a time that is in no window
+    odd = F.when(F.col("seq") == 7, -(1 << 63)).when(F.col("seq") % 9 == 0, F.col("timestamp") - 40_000).otherwise(F.col("timestamp"))
+    readings = rows.withColumns({"name": F.col("seq").cast("string"), "location": F.lit(None).cast("string"), "timestamp": odd})
+    readings = readings.union(readings.where("seq % 10 = 0"))
+    for size, slide in ((15000, 5000), (15000, 4000), (15000, 15000), (4000, 5000)):
+        found = watermarks.event_time_sliding_peak(readings, ["seq"], size, slide, splits=1)
+        every = watermarks.event_time_windows(watermarks.assign_watermark(readings, ["seq"], splits=1), size, slide)
+        wanted = watermarks.window_peaks(every, ["seq"])
+        assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
+        assert found.where("id IS NULL").count() > 0
+        plan = plan_of(found)
+        assert "explode" in plan[: plan.index("Exchange")]
