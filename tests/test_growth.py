@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from thermoscope.operators import buckets, sessions, user_functions, watermarks, windows
+from thermoscope.operators import buckets, eviction, sessions, user_functions, watermarks, windows
 from thermoscope.operators.running import Best, Count, running
 from thermoscope.sources import feed as messages_of
 from thermoscope.streaming import summaries
@@ -172,3 +172,16 @@ def test_event_time_windows_are_repeated_after_the_last_shuffle(rows):
         assert found.where("id IS NULL").count() > 0
         plan = plan_of(found)
         assert "explode" in plan[: plan.index("Exchange")]
+
+
+def test_moments_of_a_window_are_shuffled_once(rows):
+    readings = rows.withColumns({"name": F.lit("n"), "location": F.lit(None).cast("string"), "timestamp": F.col("timestamp") * 10})
+    readings = readings.withColumn("temperature", F.when(F.col("seq") % 50 == 3, float("nan")).when(F.col("seq") % 7 > 0, F.col("temperature")))
+    whole = eviction.recent_peaks(eviction.moments(readings, ["seq"]))
+    # the same readings in parts, as a stream leaves them
+    parts = [eviction.evict(eviction.moments(readings.where(F.col("seq") % 3 == k), ["seq"])).localCheckpoint() for k in range(3)]
+    found = eviction.recent_peaks(parts[0].union(parts[1]).union(parts[2]))
+    assert plan_of(found).count("Exchange") == 1
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
+    totals = whole.agg(F.sum("kept"), F.sum("evicted"), F.count_if(F.isnull("id"))).first()
+    assert totals[0] + totals[1] == 400 and totals[1] > 0 and totals[2] > 0

@@ -44,7 +44,8 @@ def recent_peaks(moments: DataFrame, keep_ms: int = KEEP_MS) -> DataFrame:
 
     ``moments`` may hold several rows for one timestamp, from different parts of the readings.
     """
-    windows = evict(_merged(moments), keep_ms).groupBy(*WINDOW).agg(
+    # a window's moments meet once; merging, evicting and summarising them then need no other shuffle
+    windows = evict(_merged(moments.repartition(*WINDOW)), keep_ms).groupBy(*WINDOW).agg(
         F.max("timestamp").alias("timestamp"),
         F.sum("readings").alias("kept"),
         F.sum("evicted").alias("evicted"),
